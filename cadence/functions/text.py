@@ -13,7 +13,7 @@ from cadence.functions.columns import col_of
 
 # Title-case word delimiters: ASCII whitespace and ASCII punctuation except
 # apostrophe, backtick and equals sign, as character ranges.
-TITLE_DELIMITERS = r"\s!-&(-/:-<>-@\[-_{-~"
+TITLE_DELIMITERS = r"\t\n\x0B\f\r !-&(-/:-<>-@\[-_{-~"
 _TITLE_PIECES = f"[^{TITLE_DELIMITERS}]+|[{TITLE_DELIMITERS}]"
 
 
@@ -62,7 +62,19 @@ def title_case(c: Column | str) -> Column:
     punctuation other than ``'``, backtick and ``=``), so ``mary-jane o'neil``
     becomes ``Mary-Jane O'neil`` and ``r&b`` becomes ``R&B``. Spark's ``initcap``
     only breaks on spaces, hence the split into word and delimiter pieces.
+    Interpreted higher-order functions run here, which only the small artist
+    table pays for.
     """
     pieces = F.regexp_extract_all(F.lower(col_of(c)), F.lit(_TITLE_PIECES), 0)
-    capped = F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substr(p, F.lit(2))))
+    capped = F.transform(pieces, lambda p: F.concat(_upper_letter(F.substring(p, 1, 1)), F.substr(p, F.lit(2))))
     return F.array_join(capped, "")
+
+
+def _upper_letter(ch: Column) -> Column:
+    """Upper-case one character without changing the length of the text.
+
+    Full case mapping expands a few letters (``ß`` to ``SS``); those keep a
+    single capital where Unicode has one (``ẞ``) and otherwise stay as they are.
+    """
+    up = F.upper(ch)
+    return F.when(ch == F.lit("\u00df"), F.lit("\u1e9e")).when(F.length(up) == 1, up).otherwise(ch)

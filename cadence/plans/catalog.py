@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.plans import profiling, staging
+from cadence.plans import profiling, quality, staging
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -17,6 +17,13 @@ JOBS: dict[str, Job] = {
     "stg_stream_events": staging.stg_stream_events,
     "streams_overage_handling": staging.streams_overage_handling,
     "campaigns_observation_status": staging.campaigns_observation_status,
+    # data tests on the staged views
+    "check_not_null": quality.check_not_null,
+    "check_unique": quality.check_unique,
+    "check_accepted_values": quality.check_accepted_values,
+    "check_relationships": quality.check_relationships,
+    "check_positive_duration": quality.check_positive_duration,
+    "check_suite": quality.check_suite,
     # profiling
     "artists_key_profile": profiling.artists_key_profile,
     "artists_completeness": profiling.artists_completeness,

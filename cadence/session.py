@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,16 +51,21 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder for tables, state and checkpoints that jobs write.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Fails when neither is set, because a machine-local folder is not
-    visible to every executor.
+    directory). On a cluster it fails when neither is set, because a
+    machine-local folder is not visible to every executor; a local-mode session
+    gets a fresh temporary folder instead.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder before running jobs that write tables or state"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a shared folder before running jobs that write tables or state"
+            )
+        path = tempfile.mkdtemp(prefix="cadence-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
