@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.plans import profiling, quality, staging
+from cadence.plans import analytics, audits, marketing, profiling, quality, staging
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -53,4 +53,32 @@ JOBS: dict[str, Job] = {
     "campaigns_spend_audit": profiling.campaigns_spend_audit,
     "campaigns_past_cutoff": profiling.campaigns_past_cutoff,
     "campaigns_overlaps": profiling.campaigns_overlaps,
+    # analytics
+    "listener_engagement_depth": analytics.listener_engagement_depth,
+    "artist_engagement_rates": analytics.artist_engagement_rates,
+    "artist_play_summary": analytics.artist_play_summary,
+    "track_play_summary": analytics.track_play_summary,
+    "artist_monthly_growth": analytics.artist_monthly_growth,
+    "artist_monthly_new_listeners": analytics.artist_monthly_new_listeners,
+    "artist_listener_retention": analytics.artist_listener_retention,
+    "daily_active_listeners": analytics.daily_active_listeners,
+    "listener_first_play": analytics.listener_first_play,
+    "top_tracks_per_artist": analytics.top_tracks_per_artist,
+    "track_completion_profile": analytics.track_completion_profile,
+    "artist_catalog_summary": analytics.artist_catalog_summary,
+    "artist_genre_group_counts": analytics.artist_genre_group_counts,
+    "streams_dimension_cube": analytics.streams_dimension_cube,
+    # marketing
+    "campaign_lift": marketing.campaign_lift,
+    "campaign_cost_per_new_listener": marketing.campaign_cost_per_new_listener,
+    "campaign_spend_by_channel_month": marketing.campaign_spend_by_channel_month,
+    "campaign_overlap_clusters": marketing.campaign_overlap_clusters,
+    "campaigns_invalid_detail": marketing.campaigns_invalid_detail,
+    # audits
+    "category_variant_audit": audits.category_variant_audit,
+    "source_column_profile": audits.source_column_profile,
+    "streams_duplicate_ids": audits.streams_duplicate_ids,
+    "stream_events_distinct": audits.stream_events_distinct,
+    "engagements_dedup": audits.engagements_dedup,
+    "streams_before_release_detail": audits.streams_before_release_detail,
 }
