@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.plans import analytics, audits, marketing, profiling, quality, staging
+from cadence.plans import analytics, approximate, audits, loading, marketing, profiling, quality, staging
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -81,4 +81,14 @@ JOBS: dict[str, Job] = {
     "stream_events_distinct": audits.stream_events_distinct,
     "engagements_dedup": audits.engagements_dedup,
     "streams_before_release_detail": audits.streams_before_release_detail,
+    # approximate
+    "daily_active_listeners_approx": approximate.daily_active_listeners_approx,
+    "track_listeners_approx": approximate.track_listeners_approx,
+    "ms_played_quantiles_approx": approximate.ms_played_quantiles_approx,
+    "top_tracks_approx": approximate.top_tracks_approx,
+    # loading and storing
+    "seed_csv_load": loading.seed_csv_load,
+    "staging_table_materialize": loading.staging_table_materialize,
+    "source_schema_check": loading.source_schema_check,
+    "stream_events_upsert": loading.stream_events_upsert,
 }
