@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadence.streaming import jobs as streaming
 from cadence.plans import analytics, approximate, audits, loading, marketing, profiling, quality, staging
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -91,4 +92,9 @@ JOBS: dict[str, Job] = {
     "staging_table_materialize": loading.staging_table_materialize,
     "source_schema_check": loading.source_schema_check,
     "stream_events_upsert": loading.stream_events_upsert,
+    # streaming
+    "stg_stream_events_stream": streaming.stg_stream_events_stream,
+    "streams_hourly_platform_stream": streaming.streams_hourly_platform_stream,
+    "engagements_without_prior_stream_stream": streaming.engagements_without_prior_stream_stream,
+    "stream_events_dedup_stream": streaming.stream_events_dedup_stream,
 }
