@@ -63,9 +63,8 @@ def scratch_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder before running jobs that write tables or state"
             )
-        path = tempfile.mkdtemp(prefix="cadence-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cadence-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 

@@ -22,12 +22,14 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", app_name="cadence-tests", shuffle_partitions=8)
+    scratch = tempfile.mkdtemp(prefix="cadence-tests-")
+    session = build_session(
+        "local[8]",
+        app_name="cadence-tests",
+        shuffle_partitions=8,
+        extra_conf={"spark.checkpoint.dir": scratch, "spark.sql.warehouse.dir": f"{scratch}/warehouse"},
+    )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="cadence-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
     yield session
     session.stop()
 
