@@ -71,13 +71,11 @@ def stg_tracks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return publish_view(stage_tracks(Sources(spark, sf_dir).tracks), "stg_tracks")
 
 
-def stg_stream_events(spark: SparkSession, sf_dir: str, out_path: str | None = None) -> DataFrame:
-    """Staged plays; with ``out_path`` they are also written there as a Parquet table."""
-    staged = stage_stream_events(Sources(spark, sf_dir).stream_events)
-    if out_path:
-        staged.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return staged
+def stg_stream_events(spark: SparkSession, sf_dir: str, database: str = "default") -> DataFrame:
+    """Staged plays, stored as the catalog table ``stg_stream_events`` (replacing earlier contents)."""
+    from cadence.sources.sinks import replace_table
+
+    return replace_table(stage_stream_events(Sources(spark, sf_dir).stream_events), "stg_stream_events", database)
 
 
 def track_durations(tracks: DataFrame) -> DataFrame:

@@ -13,12 +13,8 @@ trigger to run continuously).
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cadence.functions import trim_spaces
 from cadence.plans.staging import stage_stream_events
@@ -140,6 +136,8 @@ def run_hourly_platform(
         .start()
     )
     _run_to_end(query)
+    # The table was re-pointed from the query's own session; drop this session's cached listing.
+    spark.catalog.refreshTable(f"{database}.{table}")
     return spark.table(f"{database}.{table}")
 
 
@@ -151,73 +149,8 @@ def streams_hourly_platform_stream(spark: SparkSession, sf_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- engagements without a prior play
 
-_AUDIT_OUTPUT = (
-    "listener_id string, track_id string, engagement_id string, event_timestamp timestamp_ntz, "
-    "event_type string, version bigint, present boolean"
-)
-_AUDIT_STATE = "first_play_us long, pending string, version long"
-
-
-def _to_micros(ts: pd.Series) -> pd.Series:
-    return ts.astype("datetime64[us]").astype("int64")
-
-
-def _audit_key(key, batches, state: GroupState):
-    """Per (listener, track): keep the first play time and the engagements not yet preceded by a play.
-
-    Emits the key's full list of unmatched engagements whenever it changes,
-    tagged with an increasing version; an empty list is emitted as a single
-    row with ``present`` false so that later readers see the key cleared.
-    """
-    listener_id, track_id = key
-    if state.exists:
-        first_us, pending_json, version = state.get
-        pending = json.loads(pending_json)
-    else:
-        first_us, pending, version = None, [], 0
-    before = [tuple(p) for p in pending]
-    for pdf in batches:
-        plays = pdf[pdf["kind"] == "p"]
-        if len(plays):
-            m = int(_to_micros(plays["ts"]).min())
-            first_us = m if first_us is None else min(first_us, m)
-        actions = pdf[pdf["kind"] == "e"]
-        if len(actions):
-            micros = _to_micros(actions["ts"]).tolist()
-            for eid, us, etype in zip(actions["engagement_id"].tolist(), micros, actions["event_type"].tolist()):
-                pending.append([eid, int(us), etype])
-    if first_us is not None:
-        pending = [p for p in pending if p[1] < first_us]
-    changed = sorted(map(tuple, pending), key=repr) != sorted(before, key=repr)
-    if changed:
-        version += 1
-    state.update((first_us, json.dumps(pending), version))
-    if not changed:
-        return
-    if pending:
-        yield pd.DataFrame(
-            {
-                "listener_id": [listener_id] * len(pending),
-                "track_id": [track_id] * len(pending),
-                "engagement_id": [p[0] for p in pending],
-                "event_timestamp": pd.to_datetime([p[1] for p in pending], unit="us"),
-                "event_type": [p[2] for p in pending],
-                "version": [version] * len(pending),
-                "present": [True] * len(pending),
-            }
-        )
-    else:
-        yield pd.DataFrame(
-            {
-                "listener_id": [listener_id],
-                "track_id": [track_id],
-                "engagement_id": [None],
-                "event_timestamp": pd.to_datetime([None]),
-                "event_type": [None],
-                "version": [version],
-                "present": [False],
-            }
-        )
+_FIRST_PLAY_SCHEMA = "listener_id string, track_id string, first_ts timestamp_ntz"
+_ENGAGEMENT_COLUMNS = ["engagement_id", "listener_id", "track_id", "event_timestamp", "event_type"]
 
 
 def run_engagement_audit(
@@ -229,64 +162,86 @@ def run_engagement_audit(
 ) -> DataFrame:
     """Engagements with no play of the track by the listener at or before them, maintained continuously.
 
-    Plays and engagements with complete keys are unioned and grouped by
-    (listener, track); a stateful function keeps each key's first play time
-    and its still-unmatched engagements in the checkpointed state store, so a
-    play arriving after its engagement clears it. Changes are appended as
-    versioned snapshots to a Parquet file sink. Engagements with a NULL
-    listener, track or time can never match; a second, stateless query appends
-    them to their own sink. :func:`engagement_audit_result` reads the answer.
+    Three checkpointed queries, all with JVM-side state:
+
+    1. Plays are reduced by a streaming ``min`` per (listener, track); every
+       micro-batch appends the keys whose earliest play it touched to a log
+       of first-play facts ("some play of this key is at or before ``first_ts``").
+       The aggregation combines map-side, so a hot key costs one row per task.
+    2. Every engagement is appended to an engagement log.
+    3. Engagements and first-play facts are joined as two streams on
+       (listener, track) with ``first_ts <= event_timestamp``; both sides stay in
+       the join state, so a play that arrives after its engagement still
+       matches it. Each key has at most one fact per micro-batch, so the join
+       never pairs an engagement with every play of a busy key.
+
+    A fact written twice (a replayed batch) only repeats a true statement, so
+    the fact log can be appended to without coordination. The answer,
+    :func:`engagement_audit_result`, is the engagement log minus the matched
+    engagements.
     """
     plays = read_event_stream(spark, plays_source, STREAM_EVENTS, max_files_per_trigger)
-    actions = read_event_stream(spark, engagements_source, ENGAGEMENT_EVENTS, max_files_per_trigger)
-    complete = F.col("listener_id").isNotNull() & F.col("track_id").isNotNull()
-    play_rows = plays.where(complete & F.col("stream_timestamp").isNotNull()).select(
-        "listener_id",
-        "track_id",
-        F.lit("p").alias("kind"),
-        F.col("stream_timestamp").alias("ts"),
-        F.lit(None).cast("string").alias("engagement_id"),
-        F.lit(None).cast("string").alias("event_type"),
+    present = F.col("listener_id").isNotNull() & F.col("track_id").isNotNull()
+    first_plays = (
+        plays.where(present & F.col("stream_timestamp").isNotNull())
+        .groupBy("listener_id", "track_id")
+        .agg(F.min("stream_timestamp").alias("first_ts"))
     )
-    action_rows = actions.where(complete & F.col("event_timestamp").isNotNull()).select(
-        "listener_id",
-        "track_id",
-        F.lit("e").alias("kind"),
-        F.col("event_timestamp").alias("ts"),
-        "engagement_id",
-        "event_type",
-    )
-    audited = play_rows.unionByName(action_rows).groupBy("listener_id", "track_id").applyInPandasWithState(
-        _audit_key, _AUDIT_OUTPUT, _AUDIT_STATE, "append", GroupStateTimeout.NoTimeout
+    facts_path = f"{work}/first-plays"
+
+    def append_facts(batch: DataFrame, _batch_id: int) -> None:
+        batch.write.mode("append").parquet(facts_path)
+
+    q_facts = (
+        first_plays.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{work}/checkpoint-first-plays")
+        .foreachBatch(append_facts)
+        .trigger(availableNow=True)
+        .start()
     )
-    q1 = (
-        audited.writeStream.format("parquet")
-        .option("checkpointLocation", f"{work}/checkpoint-keyed")
+    actions = read_event_stream(spark, engagements_source, ENGAGEMENT_EVENTS, max_files_per_trigger)
+    q_log = (
+        actions.writeStream.format("parquet")
+        .option("checkpointLocation", f"{work}/checkpoint-engagements")
         .outputMode("append")
         .trigger(availableNow=True)
-        .start(f"{work}/keyed")
+        .start(f"{work}/engagements")
     )
-    incomplete = actions.where(~(complete & F.col("event_timestamp").isNotNull()))
-    q2 = (
-        incomplete.writeStream.format("parquet")
-        .option("checkpointLocation", f"{work}/checkpoint-incomplete")
+    _run_to_end(q_facts)
+    _run_to_end(q_log)
+    spark.createDataFrame([], _FIRST_PLAY_SCHEMA).write.mode("append").parquet(facts_path)
+
+    facts = spark.readStream.schema(_FIRST_PLAY_SCHEMA).parquet(facts_path).alias("f")
+    keyed = actions.where(present & F.col("event_timestamp").isNotNull()).alias("e")
+    matched = keyed.join(
+        facts,
+        (F.col("e.listener_id") == F.col("f.listener_id"))
+        & (F.col("e.track_id") == F.col("f.track_id"))
+        & (F.col("f.first_ts") <= F.col("e.event_timestamp")),
+        "inner",
+    ).select(*[F.col(f"e.{c}").alias(c) for c in _ENGAGEMENT_COLUMNS])
+    q_match = (
+        matched.writeStream.format("parquet")
+        .option("checkpointLocation", f"{work}/checkpoint-matched")
         .outputMode("append")
         .trigger(availableNow=True)
-        .start(f"{work}/incomplete")
+        .start(f"{work}/matched")
     )
-    _run_to_end(q1)
-    _run_to_end(q2)
+    _run_to_end(q_match)
     return engagement_audit_result(spark, work)
 
 
 def engagement_audit_result(spark: SparkSession, work: str) -> DataFrame:
-    """Current unmatched engagements: each key's latest snapshot plus the incomplete rows."""
-    columns = ["engagement_id", "listener_id", "track_id", "event_timestamp", "event_type"]
-    snapshots = spark.read.schema(_AUDIT_OUTPUT).parquet(f"{work}/keyed")
-    latest = snapshots.groupBy("listener_id", "track_id").agg(F.max("version").alias("version"))
-    current = snapshots.join(latest, ["listener_id", "track_id", "version"], "inner").where(F.col("present"))
-    incomplete = spark.read.schema(ENGAGEMENT_EVENTS).parquet(f"{work}/incomplete")
-    return current.select(*columns).unionByName(incomplete.select(*columns))
+    """Current unmatched engagements: the engagement log minus every matched engagement.
+
+    Identical engagement rows share their key and time, so they are matched
+    or unmatched together; the anti-join compares all five columns with NULL
+    equal to NULL and keeps repeated rows.
+    """
+    log = spark.read.schema(ENGAGEMENT_EVENTS).parquet(f"{work}/engagements")
+    matched = spark.read.schema(ENGAGEMENT_EVENTS).parquet(f"{work}/matched").distinct()
+    cond = [log[c].eqNullSafe(matched[c]) for c in _ENGAGEMENT_COLUMNS]
+    return log.join(matched, cond, "left_anti").select(*_ENGAGEMENT_COLUMNS)
 
 
 def engagements_without_prior_stream_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
