@@ -88,10 +88,8 @@ JOBS: dict[str, Job] = {
     "ms_played_quantiles_approx": approximate.ms_played_quantiles_approx,
     "top_tracks_approx": approximate.top_tracks_approx,
     # loading and storing
-    "seed_csv_load": loading.seed_csv_load,
     "staging_table_materialize": loading.staging_table_materialize,
     "source_schema_check": loading.source_schema_check,
-    "stream_events_upsert": loading.stream_events_upsert,
     # streaming
     "stg_stream_events_stream": streaming.stg_stream_events_stream,
     "streams_hourly_platform_stream": streaming.streams_hourly_platform_stream,

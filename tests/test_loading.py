@@ -1,34 +1,42 @@
-"""Loading and storing: seeds round trip, stored tables replace, upsert matches brute force."""
+"""Loading and storing: seed loading keeps every defect, stored tables replace, merges match brute force."""
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 import tempfile
 
-from pyspark.sql import functions as F
-
-from cadence.operators.rows import with_row_number
 from cadence.plans.catalog import JOBS
-from cadence.plans.loading import seed_csv_load, stream_events_upsert
+from cadence.plans.loading import load_seed_tables, merge_batches
 from cadence.sources import Sources
-from edge_rows import TABLES, write_tables
-
-
-def test_seed_round_trip_keeps_padding_blanks_and_nulls(spark, odd_dir):
-    report = {r.table_name: tuple(r)[1:] for r in seed_csv_load(spark, odd_dir).collect()}
-    assert set(report) == set(TABLES)
-    for source_rows, loaded_rows, mismatched in report.values():
-        assert loaded_rows == source_rows and mismatched == 0
-
-
-def test_seed_round_trip_awkward_text(spark):
-    # made up for the test: quotes, commas, line breaks, tabs, no-break spaces, NULL marker look-alikes
-    rows = list(TABLES["artists"]) + [
-        ('A"7', 'a, "quoted"\nname', "\tpop ", None, ""),
-        ("A8", "", " ", None, "\\n"),
-    ]
-    root = write_tables(spark, tempfile.mkdtemp(prefix="seed-"), {**TABLES, "artists": rows})
-    report = {r.table_name: tuple(r)[1:] for r in seed_csv_load(spark, root).collect()}
-    assert report["artists"] == (len(rows), len(rows), 0)
+from cadence.sources.sinks import upsert_by_key
+
+# Made up for the test: a hand-written artists seed with quotes, commas, a line
+# break, tabs, no-break spaces, blank versus NULL, a NULL-marker look-alike and
+# non-Latin text.
+ARTISTS_SEED = (
+    '"artist_id","artist_name","genre","signed_date","artist_status"\n'
+    '"A1","  mary-jane o\'neil ","Indie Pop","2020-01-10","active"\n'
+    '"A""7","a, ""quoted""\nname","\tpop\u00a0",\\N,""\n'
+    '" ","","  ","2019-03-03","\\n"\n'
+    '\\N,"Ærø ünïcode 東京",\\N,\\N,\\N\n'
+)
+ARTISTS_EXPECTED = [
+    ("A1", "  mary-jane o'neil ", "Indie Pop", dt.date(2020, 1, 10), "active"),
+    ('A"7', 'a, "quoted"\nname', "\tpop\u00a0", None, ""),
+    (" ", "", "  ", dt.date(2019, 3, 3), "\\n"),
+    (None, "Ærø ünïcode 東京", None, None, None),
+]
+
+
+def test_seed_load_keeps_padding_blanks_nulls_and_text(spark):
+    root = tempfile.mkdtemp(prefix="seed-")
+    os.makedirs(f"{root}/artists")
+    with open(f"{root}/artists/part-0.csv", "w", encoding="utf-8") as fh:
+        fh.write(ARTISTS_SEED)
+    loaded = load_seed_tables(spark, root, ["artists"])["artists"]
+    assert sorted(map(repr, map(tuple, loaded.collect()))) == sorted(map(repr, ARTISTS_EXPECTED))
+    assert spark.table("artists").count() == len(ARTISTS_EXPECTED)
 
 
 def test_stored_tables_replace_on_rerun(spark, sf0001):
@@ -39,31 +47,36 @@ def test_stored_tables_replace_on_rerun(spark, sf0001):
     assert spark.table("default.stg_artists").count() == raw.artists.count()
 
 
-def test_row_numbers_follow_stored_order(spark, sf0001):
-    df = Sources(spark, sf0001).stream_events.repartition(4)
-    numbered = with_row_number(df, "n").select("n").collect()
-    assert sorted(r.n for r in numbered) == list(range(df.count()))
+# Made up for the test: keyed rows with repeats inside and across batches and NULL keys.
+SCHEMA = "k string, v int, _order long"
+ROWS = [("a", 1, 0), ("b", 2, 1), ("a", 3, 2), (None, 4, 3), ("c", 5, 4), ("b", 6, 5), (None, 7, 6), ("a", 8, 7)]
 
 
-def test_upsert_matches_last_delivery_per_id(spark, sf0001):
-    got = stream_events_upsert(spark, sf0001, batches=4).collect()
-    stored = Sources(spark, sf0001).stream_events.collect()
-    last: dict = {}
-    unkeyed = []
-    for row in stored:
-        if row.stream_id is None:
-            unkeyed.append(tuple(row))
+def brute_force_merge(rows):
+    last, unkeyed = {}, []
+    for k, v, _ in sorted(rows, key=lambda r: r[2]):
+        if k is None:
+            unkeyed.append((k, v))
         else:
-            last[row.stream_id] = tuple(row)
-    expected = list(last.values()) + unkeyed
-    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, expected))
-
-
-def test_upsert_rerun_of_batch_is_noop(spark, sf0001):
-    from cadence.sources.sinks import upsert_by_key
-
-    plays = with_row_number(Sources(spark, sf0001).stream_events, "_order")
-    name = "upsert_rerun_check"
-    first = upsert_by_key(spark, plays, name, "stream_id", "_order", 0, "default").count()
-    again = upsert_by_key(spark, plays.where(F.lit(False)), name, "stream_id", "_order", 0, "default").count()
-    assert first == again
+            last[k] = (k, v)
+    return sorted(map(repr, list(last.values()) + unkeyed))
+
+
+def test_merge_is_last_delivery_per_key_for_any_batching(spark):
+    expected = brute_force_merge(ROWS)
+    for cuts in ([8], [3, 5], [1, 1, 2, 4], [2, 2, 2, 2]):
+        batches, start = [], 0
+        for size in cuts:
+            batches.append(spark.createDataFrame(ROWS[start : start + size], SCHEMA))
+            start += size
+        got = merge_batches(spark, batches, f"merge_check_{len(cuts)}_{cuts[0]}", "k", "_order").collect()
+        assert sorted(map(repr, map(tuple, got))) == expected
+
+
+def test_rerun_of_a_merged_batch_is_noop(spark):
+    batch = spark.createDataFrame(ROWS, SCHEMA)
+    name = "merge_rerun_check"
+    merged = merge_batches(spark, [batch], name, "k", "_order")
+    before = sorted(map(repr, map(tuple, merged.collect())))
+    again = upsert_by_key(spark, batch, name, "k", "_order", 0, "default")
+    assert sorted(map(repr, map(tuple, again.collect()))) == before

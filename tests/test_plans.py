@@ -10,9 +10,7 @@ from cadence.plans.catalog import JOBS
 # Jobs that run Python by design (a per-task sketch) or execute eagerly.
 PYTHON_BY_DESIGN = {"top_tracks_approx"}
 EAGER = {
-    "seed_csv_load",
     "staging_table_materialize",
-    "stream_events_upsert",
     "stg_stream_events",
     "source_schema_check",
     "stg_stream_events_stream",
