@@ -48,33 +48,42 @@ _SUMMARY_SCHEMA = "item string, cnt bigint, part_rows bigint, part_cut bigint"
 
 
 def _frequent_items(counters: int):
-    """Per-partition frequent-items summary (Misra-Gries reduction of exact counts).
-
-    Counts every item in the partition, then subtracts the ``counters + 1``-th
-    largest count from all counts and keeps the positive ones. Each kept count
-    underestimates the truth by at most the subtracted amount, which is at
-    most ``rows / (counters + 1)``. A trailing row with a NULL item carries the
-    partition's row count and the subtracted amount.
+    """Per-partition frequent-items summary (Misra-Gries with mergeable reductions).
+
+    Each Arrow batch's exact counts are added to the running summary; whenever
+    the summary holds more than ``counters`` items, the ``counters + 1``-th
+    largest count is subtracted from all counts and only positive ones are
+    kept. Memory is bounded by ``counters`` plus one batch's distinct items,
+    however many distinct items the partition has. Every reduction of ``c``
+    removes at least ``(counters + 1) * c`` from the summary's total, so the
+    cumulative subtracted amount, by which any kept count may underestimate
+    the truth, is at most ``rows / (counters + 1)``. A trailing row with a
+    NULL item carries the partition's row count and that cumulative amount.
     """
 
+    def reduce_to(totals: pd.Series) -> tuple[pd.Series, int]:
+        if len(totals) <= counters:
+            return totals, 0
+        cut = int(totals.nlargest(counters + 1).iloc[-1])
+        return totals[totals > cut] - cut, cut
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: pd.Series | None = None
+        totals = pd.Series(dtype="int64")
         rows = 0
+        subtracted = 0
         for batch in batches:
             rows += len(batch)
-            counts = batch["item"].value_counts()
-            totals = counts if totals is None else totals.add(counts, fill_value=0)
-        if totals is None or rows == 0:
+            totals = totals.add(batch["item"].value_counts(), fill_value=0).astype("int64")
+            totals, cut = reduce_to(totals)
+            subtracted += cut
+        if rows == 0:
             return
-        totals = totals.sort_values(ascending=False)
-        cut = int(totals.iloc[counters]) if len(totals) > counters else 0
-        kept = totals[totals > cut] - cut
         yield pd.DataFrame(
             {
-                "item": list(kept.index.astype(str)) + [None],
-                "cnt": list(kept.astype("int64")) + [0],
-                "part_rows": [0] * len(kept) + [rows],
-                "part_cut": [0] * len(kept) + [cut],
+                "item": list(totals.index.astype(str)) + [None],
+                "cnt": list(totals.astype("int64")) + [0],
+                "part_rows": [0] * len(totals) + [rows],
+                "part_cut": [0] * len(totals) + [subtracted],
             }
         )
 

@@ -79,3 +79,29 @@ def test_heavy_hitters_many_partitions(spark):
     got = {r.item: r.estimated_plays for r in heavy_hitters(df, "item", 0.01).collect()}
     assert set(got) == {"hot"}
     assert abs(got["hot"] - 3000) <= 0.005 * 9000
+
+
+def test_heavy_hitters_bound_holds_with_summaries_reduced_per_batch(spark):
+    from collections import Counter
+
+    from cadence.operators.sketches import heavy_hitters
+
+    # made up for the test: a long-tailed item distribution over many small Arrow batches
+    rows = [(f"z{int(1000 / (1 + (i % 97)))}",) for i in range(20000)] + [(f"u{i}",) for i in range(5000)]
+    truth = Counter(r[0] for r in rows)
+    n = len(rows)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "64")
+    try:
+        df = spark.createDataFrame(rows, "item string").repartition(3)
+        got = {r.item: r.estimated_plays for r in heavy_hitters(df, "item", 0.05, counters=49).collect()}
+    finally:
+        spark.conf.set(key, old)
+    bound = n / 50
+    for item, count in truth.items():
+        if count >= 0.05 * n:
+            assert item in got
+    for item, est in got.items():
+        assert truth[item] >= 0.05 * n - bound
+        assert abs(est - truth[item]) <= bound / 2 + 1
