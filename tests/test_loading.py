@@ -10,6 +10,7 @@ from cadence.plans.catalog import JOBS
 from cadence.plans.loading import load_seed_tables, merge_batches
 from cadence.sources import Sources
 from cadence.sources.sinks import upsert_by_key
+from cadence.session import new_work_dir
 
 # Made up for the test: a hand-written artists seed with quotes, commas, a line
 # break, tabs, no-break spaces, blank versus NULL, a NULL-marker look-alike and
@@ -75,8 +76,19 @@ def test_merge_is_last_delivery_per_key_for_any_batching(spark):
 
 def test_rerun_of_a_merged_batch_is_noop(spark):
     batch = spark.createDataFrame(ROWS, SCHEMA)
-    name = "merge_rerun_check"
-    merged = merge_batches(spark, [batch], name, "k", "_order")
+    log_root = new_work_dir(spark, "changes/rerun-check")
+    merged = merge_batches(spark, [batch], "merge_rerun_check", "k", "_order", log_root=log_root)
     before = sorted(map(repr, map(tuple, merged.collect())))
-    again = upsert_by_key(spark, batch, name, "k", "_order", 0, "default")
+    again = upsert_by_key(spark, batch, log_root, "k", "_order", 0)
     assert sorted(map(repr, map(tuple, again.collect()))) == before
+    stored = upsert_by_key(spark, batch, log_root, "k", "_order", 0, table="merge_rerun_check", database="default")
+    assert sorted(map(repr, map(tuple, stored.collect()))) == before
+
+
+def test_batch_with_a_hot_key_is_reduced_before_the_log(spark):
+    # made up for the test: one key holds most of the batch
+    rows = [("hot", i, i) for i in range(500)] + [("cold", -1, 10_000), (None, 0, 3)]
+    log_root = new_work_dir(spark, "changes/hot-key")
+    got = upsert_by_key(spark, spark.createDataFrame(rows, SCHEMA), log_root, "k", "_order", 0)
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, [("hot", 499), ("cold", -1), (None, 0)]))
+    assert spark.read.parquet(log_root).count() == 3
