@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.streaming import jobs as streaming
-from cadence.plans import analytics, approximate, audits, loading, marketing, marts, profiling, quality, staging
+from cadence.plans import analytics, approximate, audience, audits, loading, marketing, marts, profiling, quality, staging
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -97,4 +97,7 @@ JOBS: dict[str, Job] = {
     "stream_events_dedup_stream": streaming.stream_events_dedup_stream,
     # marts
     "growth_quality_mart": marts.growth_quality_mart,
+    # audience
+    "artist_source_mix": audience.artist_source_mix,
+    "artist_fan_tiers": audience.artist_fan_tiers,
 }
