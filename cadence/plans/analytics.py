@@ -208,15 +208,23 @@ def artist_listener_retention(spark: SparkSession, sf_dir: str, cutoff: dt.date
     last_month = last_observed_month(cutoff)
     plays = _artist_plays(src, require_listener=True)
     active = plays.select("artist_id", "listener_id", month_start("play_date").alias("active_month")).distinct()
-    first = active.groupBy("artist_id", "listener_id").agg(F.min("active_month").alias("cohort_month"))
-    first = first.where(F.col("cohort_month") <= last_month)
+    # The cohort is the listener's first active month; a window over the handful of
+    # active months per (artist, listener) finds it without a second aggregation and join.
+    cohort = F.min("active_month").over(Window.partitionBy("artist_id", "listener_id"))
     retained = (
-        active.where(F.col("active_month") <= last_month)
-        .join(first, ["artist_id", "listener_id"], "inner")
-        .groupBy("artist_id", "cohort_month", months_between_starts(F.col("active_month"), F.col("cohort_month")).alias("months_since"))
+        active.withColumn("cohort_month", cohort)
+        .where((F.col("cohort_month") <= last_month) & (F.col("active_month") <= last_month))
+        .groupBy(
+            "artist_id",
+            "cohort_month",
+            months_between_starts(F.col("active_month"), F.col("cohort_month")).alias("months_since"),
+        )
         .agg(F.count(F.lit(1)).cast("bigint").alias("retained_listeners"))
     )
-    cohorts = first.groupBy("artist_id", "cohort_month").agg(F.count(F.lit(1)).cast("bigint").alias("cohort_size"))
+    # Every cohort member is active in its cohort month, so offset 0 counts the cohort.
+    cohorts = retained.where(F.col("months_since") == 0).select(
+        "artist_id", "cohort_month", F.col("retained_listeners").alias("cohort_size")
+    )
     grid = cohorts.withColumn(
         "months_since", F.explode(F.sequence(F.lit(0), months_between_starts(last_month, F.col("cohort_month"))))
     )
