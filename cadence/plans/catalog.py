@@ -100,4 +100,5 @@ JOBS: dict[str, Job] = {
     # audience
     "artist_source_mix": audience.artist_source_mix,
     "artist_fan_tiers": audience.artist_fan_tiers,
+    "artist_engagement_monthly": audience.artist_engagement_monthly,
 }
