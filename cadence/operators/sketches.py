@@ -44,7 +44,7 @@ def approx_quantiles_by(
     )
 
 
-_SUMMARY_SCHEMA = "item string, cnt bigint, part_rows bigint, part_cut bigint"
+_SUMMARY_SCHEMA = "item string, cnt bigint"
 
 
 def _frequent_items(counters: int):
@@ -57,35 +57,21 @@ def _frequent_items(counters: int):
     however many distinct items the partition has. Every reduction of ``c``
     removes at least ``(counters + 1) * c`` from the summary's total, so the
     cumulative subtracted amount, by which any kept count may underestimate
-    the truth, is at most ``rows / (counters + 1)``. A trailing row with a
-    NULL item carries the partition's row count and that cumulative amount.
+    the truth, is at most ``rows / (counters + 1)``.
     """
 
-    def reduce_to(totals: pd.Series) -> tuple[pd.Series, int]:
+    def reduce_to(totals: pd.Series) -> pd.Series:
         if len(totals) <= counters:
-            return totals, 0
+            return totals
         cut = int(totals.nlargest(counters + 1).iloc[-1])
-        return totals[totals > cut] - cut, cut
+        return totals[totals > cut] - cut
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = pd.Series(dtype="int64")
-        rows = 0
-        subtracted = 0
         for batch in batches:
-            rows += len(batch)
-            totals = totals.add(batch["item"].value_counts(), fill_value=0).astype("int64")
-            totals, cut = reduce_to(totals)
-            subtracted += cut
-        if rows == 0:
-            return
-        yield pd.DataFrame(
-            {
-                "item": list(totals.index.astype(str)) + [None],
-                "cnt": list(totals.astype("int64")) + [0],
-                "part_rows": [0] * len(totals) + [rows],
-                "part_cut": [0] * len(totals) + [subtracted],
-            }
-        )
+            totals = reduce_to(totals.add(batch["item"].value_counts(), fill_value=0).astype("int64"))
+        if len(totals):
+            yield pd.DataFrame({"item": totals.index.astype(str), "cnt": totals.astype("int64").to_numpy()})
 
     return summarise
 
@@ -95,23 +81,22 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, counters: int =
 
     Each task condenses its rows into at most ``counters`` (item, count)
     pairs, so only ``tasks x counters`` small rows are shuffled whatever the
-    number of distinct items. With N rows and a total subtracted amount
-    T <= N / (counters + 1): every item with at least ``min_share * N`` rows
-    is reported, a reported item has at least ``min_share * N - T`` rows, and
-    the estimate (lower bound plus T / 2) is within T / 2 of the truth.
+    number of distinct items. Summing an item's kept counts gives a lower
+    bound ``low`` on its rows that falls short by at most
+    ``B = N / (counters + 1)`` in total over all tasks, N being the number of
+    non-NULL rows (an exact count taken by a JVM-side scalar subquery). So
+    every item with at least ``min_share * N`` rows is reported, a reported
+    item has at least ``min_share * N - B`` rows, and the estimate
+    ``low + B / 2`` is within ``B / 2`` of the truth.
     """
-    items = df.where(F.col(column).isNotNull()).select(F.col(column).cast("string").alias("item"))
-    summary = items.mapInPandas(_frequent_items(counters), _SUMMARY_SCHEMA)
-    totals = summary.where(F.col("item").isNull()).agg(
-        F.sum("part_rows").alias("_n"), F.sum("part_cut").alias("_t")
+    present = df.where(F.col(column).isNotNull())
+    n = present.select(F.count(F.lit(1))).scalar()
+    bound = n / F.lit(counters + 1)
+    summary = present.select(F.col(column).cast("string").alias("item")).mapInPandas(
+        _frequent_items(counters), _SUMMARY_SCHEMA
     )
-    merged = summary.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("cnt").alias("_low"))
-    upper = F.col("_low") + F.col("_t")
-    return (
-        merged.crossJoin(totals)
-        .where(upper >= F.lit(min_share) * F.col("_n"))
-        .select(
-            F.col("item").alias(column),
-            F.round(F.col("_low") + F.col("_t") / 2).cast("bigint").alias("estimated_plays"),
-        )
+    merged = summary.groupBy("item").agg(F.sum("cnt").alias("_low"))
+    return merged.where(F.col("_low") + bound >= F.lit(min_share) * n).select(
+        F.col("item").alias(column),
+        F.round(F.col("_low") + bound / 2).cast("bigint").alias("estimated_plays"),
     )
