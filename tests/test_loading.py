@@ -92,3 +92,18 @@ def test_batch_with_a_hot_key_is_reduced_before_the_log(spark):
     got = upsert_by_key(spark, spark.createDataFrame(rows, SCHEMA), log_root, "k", "_order", 0)
     assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, [("hot", 499), ("cold", -1), (None, 0)]))
     assert spark.read.parquet(log_root).count() == 3
+
+
+def test_multiset_comparison_matches_brute_force(spark):
+    from collections import Counter
+
+    from cadence.operators.rows import multiset_comparison
+
+    # made up for the test: repeats, NULLs and rows present on one side only
+    left = [("a", 1), ("a", 1), (None, None), ("b", 2), ("c", None)]
+    right = [("a", 1), (None, None), (None, None), ("b", 3), ("c", None)]
+    schema = "k string, v int"
+    got = multiset_comparison(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)).first()
+    cl, cr = Counter(left), Counter(right)
+    mismatched = sum(((cl - cr) + (cr - cl)).values())
+    assert tuple(got) == (len(left), len(right), mismatched)
