@@ -126,34 +126,55 @@ def observation_status(start: str, end: str, cutoff) -> Column:
     )
 
 
-def sum_over_day_ranges(
+def sums_over_day_ranges(
     ranges: DataFrame,
     keys: Sequence[str],
-    start: str,
-    end: str,
+    spans: Sequence[tuple[str, str, str]],
     daily: DataFrame,
     day: str,
     value: str,
-    name: str,
 ) -> DataFrame:
-    """For each distinct (keys, start, end), the sum of ``daily.value`` over days in range.
-
-    Each distinct range is expanded into its days and equi-joined with the
-    daily series on (keys, day); days without a series row add nothing. The
-    sum is 0 (not NULL) for a range with no data. Ranges with ``start > end``
-    or NULLs get 0.
+    """For each distinct (keys, span bounds), the sum of ``daily.value`` over each span's days.
+
+    ``spans`` lists ``(start, end, name)`` column pairs of ``ranges``; the output
+    has ``keys``, every bound column and one ``name`` column per span. Every
+    span of every distinct row is expanded into its days, tagged with the span,
+    and all of them are equi-joined with the daily series on (keys, day) in one
+    join, so the series is read once however many spans are summed. Days
+    without a series row add nothing; a span with no data, ``start > end`` or
+    NULL bounds sums to 0 (not NULL).
     """
-    distinct_ranges = ranges.select(*keys, start, end).distinct()
-    days = distinct_ranges.where(F.col(start) <= F.col(end)).withColumn(
-        "_day", F.explode(F.sequence(F.col(start), F.col(end)))
+    bounds = list(dict.fromkeys(c for start, end, _ in spans for c in (start, end)))
+    distinct_ranges = ranges.select(*keys, *bounds).distinct()
+    days = reduce(
+        DataFrame.unionByName,
+        [
+            distinct_ranges.where(F.col(start) <= F.col(end)).select(
+                *keys, *bounds, F.lit(i).alias("_span"), F.explode(F.sequence(F.col(start), F.col(end))).alias("_day")
+            )
+            for i, (start, end, _) in enumerate(spans)
+        ],
     )
     series = daily.select(*keys, F.col(day).alias("_day"), F.col(value).alias("_value"))
     summed = (
         days.join(series, [*keys, "_day"], "inner")
-        .groupBy(*keys, start, end)
-        .agg(F.sum("_value").alias("_sum"))
+        .groupBy(*keys, *bounds)
+        .agg(*[F.sum(F.when(F.col("_span") == i, F.col("_value"))).alias(name) for i, (_, _, name) in enumerate(spans)])
     )
-    return (
-        distinct_ranges.join(summed, [*keys, start, end], "left")
-        .select(*keys, start, end, F.coalesce(F.col("_sum"), F.lit(0)).cast("bigint").alias(name))
+    return distinct_ranges.join(summed, [*keys, *bounds], "left").select(
+        *keys, *bounds, *[F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name) for _, _, name in spans]
     )
+
+
+def sum_over_day_ranges(
+    ranges: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    daily: DataFrame,
+    day: str,
+    value: str,
+    name: str,
+) -> DataFrame:
+    """For each distinct (keys, start, end), the sum of ``daily.value`` over days in range (0 when none)."""
+    return sums_over_day_ranges(ranges, keys, [(start, end, name)], daily, day, value)

@@ -156,22 +156,23 @@ def artist_monthly_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.count_distinct("listener_id").cast("bigint").alias("listeners"),
         )
     )
-    previous = monthly.select(
-        "artist_id",
-        F.add_months("month", 1).alias("month"),
-        F.col("plays").alias("previous_month_plays"),
-        F.col("listeners").alias("previous_month_listeners"),
-    )
-    joined = monthly.join(previous, ["artist_id", "month"], "left")
-    prev_plays = F.coalesce(F.col("previous_month_plays"), F.lit(0)).cast("bigint")
-    return joined.select(
+    # The previous calendar month is the previous row of the artist's months when it is
+    # exactly one month earlier; an artist has at most one row per calendar month.
+    by_month = Window.partitionBy("artist_id").orderBy("month")
+    adjacent = F.lag("month").over(by_month) == F.add_months("month", -1)
+    prev_plays = F.when(adjacent, F.lag("plays").over(by_month)).otherwise(F.lit(0)).cast("bigint")
+    prev_listeners = F.when(adjacent, F.lag("listeners").over(by_month)).otherwise(F.lit(0)).cast("bigint")
+    with_previous = monthly.select(
         "artist_id",
         "month",
         "plays",
         "listeners",
         prev_plays.alias("previous_month_plays"),
-        F.coalesce(F.col("previous_month_listeners"), F.lit(0)).cast("bigint").alias("previous_month_listeners"),
-        F.when(prev_plays > 0, (F.col("plays") - prev_plays) / prev_plays).cast("double").alias("play_growth"),
+        prev_listeners.alias("previous_month_listeners"),
+    )
+    previous = F.col("previous_month_plays")
+    return with_previous.withColumn(
+        "play_growth", F.when(previous > 0, (F.col("plays") - previous) / previous).cast("double")
     )
 
 
@@ -221,20 +222,25 @@ def artist_listener_retention(spark: SparkSession, sf_dir: str, cutoff: dt.date
         )
         .agg(F.count(F.lit(1)).cast("bigint").alias("retained_listeners"))
     )
-    # Every cohort member is active in its cohort month, so offset 0 counts the cohort.
-    cohorts = retained.where(F.col("months_since") == 0).select(
-        "artist_id", "cohort_month", F.col("retained_listeners").alias("cohort_size")
+    # One row per cohort holding its counts by offset: at most one entry per calendar
+    # month. Every cohort member is active in its cohort month, so offset 0 is the
+    # cohort size; offsets with no returning listener read as 0.
+    per_cohort = retained.groupBy("artist_id", "cohort_month").agg(
+        F.map_from_entries(F.collect_list(F.struct("months_since", "retained_listeners"))).alias("_by_offset")
     )
-    grid = cohorts.withColumn(
-        "months_since", F.explode(F.sequence(F.lit(0), months_between_starts(last_month, F.col("cohort_month"))))
+    grid = per_cohort.select(
+        "artist_id",
+        "cohort_month",
+        F.element_at("_by_offset", F.lit(0)).alias("cohort_size"),
+        "_by_offset",
+        F.explode(F.sequence(F.lit(0), months_between_starts(last_month, F.col("cohort_month")))).alias("months_since"),
     )
-    out = grid.join(retained, ["artist_id", "cohort_month", "months_since"], "left")
-    kept = F.coalesce(F.col("retained_listeners"), F.lit(0)).cast("bigint")
-    return out.select(
+    kept = F.coalesce(F.try_element_at("_by_offset", F.col("months_since")), F.lit(0)).cast("bigint")
+    return grid.select(
         "artist_id",
         "cohort_month",
         F.col("months_since").cast("int").alias("months_since"),
-        "cohort_size",
+        F.col("cohort_size").cast("bigint").alias("cohort_size"),
         kept.alias("retained_listeners"),
         (kept / F.col("cohort_size")).cast("double").alias("retention_rate"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions import count_where, is_missing, trim_spaces
-from cadence.operators.intervals import interval_clusters, sum_over_day_ranges
+from cadence.operators.intervals import interval_clusters, sum_over_day_ranges, sums_over_day_ranges
 from cadence.plans.analytics import _artist_plays, _first_play_of_artist
 from cadence.plans.common import month_start
 from cadence.plans.staging import DEFAULT_CUTOFF
@@ -54,15 +54,9 @@ def campaign_lift(spark: SparkSession, sf_dir: str, cutoff: dt.date = DEFAULT_CU
         .agg(F.sum("_plays").alias("plays"))
         .withColumnRenamed("artist_id", "campaign_artist")
     )
-    during = sum_over_day_ranges(
-        campaigns, ["campaign_artist"], "start_date", "end_date", daily, "play_date", "plays", "plays_during"
-    )
-    before = sum_over_day_ranges(
-        campaigns, ["campaign_artist"], "before_start", "before_end", daily, "play_date", "plays", "plays_before"
-    )
-    joined = campaigns.join(during, ["campaign_artist", "start_date", "end_date"], "left").join(
-        before, ["campaign_artist", "before_start", "before_end"], "left"
-    )
+    spans = [("start_date", "end_date", "plays_during"), ("before_start", "before_end", "plays_before")]
+    sums = sums_over_day_ranges(campaigns, ["campaign_artist"], spans, daily, "play_date", "plays")
+    joined = campaigns.join(sums, ["campaign_artist", "start_date", "end_date", "before_start", "before_end"], "left")
     return joined.select(
         "campaign_id",
         F.col("campaign_artist").alias("artist_id"),

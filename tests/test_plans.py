@@ -3,6 +3,8 @@ narrow staging, pruned and filtered scans."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cadence.plans.catalog import JOBS
@@ -60,3 +62,22 @@ def test_play_staging_is_narrow(spark, sf0001):
     from cadence.sources import Sources
 
     assert "Exchange" not in plan_of(stage_stream_events(Sources(spark, sf0001).stream_events))
+
+
+# Jobs that read a large log more than once by design: the heavy-hitter count is a
+# separate one-column scan, and engagements with NULL keys bypass the join.
+EXTRA_SCANS = {
+    "top_tracks_approx": "stream_events",
+    "engagements_without_prior_stream": "engagement_events",
+    "engagements_without_prior_stream_detail": "engagement_events",
+}
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - EAGER))
+def test_large_logs_are_scanned_once(spark, sf0001, name):
+    df = JOBS[name](spark, sf0001)
+    df.write.format("noop").mode("overwrite").save()
+    plan = plan_of(df)
+    for table in ("stream_events", "engagement_events"):
+        scans = len(re.findall(rf"/{table}\.parquet\]", plan))
+        assert scans <= 1 or EXTRA_SCANS.get(name) == table, (table, scans)
