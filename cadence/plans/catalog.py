@@ -72,6 +72,7 @@ JOBS: dict[str, Job] = {
     # marketing
     "campaign_lift": marketing.campaign_lift,
     "campaign_cost_per_new_listener": marketing.campaign_cost_per_new_listener,
+    "campaign_halo": marketing.campaign_halo,
     "campaign_spend_by_channel_month": marketing.campaign_spend_by_channel_month,
     "campaign_overlap_clusters": marketing.campaign_overlap_clusters,
     "campaigns_invalid_detail": marketing.campaigns_invalid_detail,

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.functions import count_where, is_missing, trim_spaces
+from cadence.functions import count_where, genre_group, is_missing, non_empty_trimmed, trim_spaces
 from cadence.operators.intervals import interval_clusters, sum_over_day_ranges, sums_over_day_ranges
 from cadence.plans.analytics import _artist_plays, _first_play_of_artist
 from cadence.plans.common import month_start
@@ -67,6 +67,80 @@ def campaign_lift(spark: SparkSession, sf_dir: str, cutoff: dt.date = DEFAULT_CU
     )
 
 
+def artist_families(artists: DataFrame) -> DataFrame:
+    """One row per non-empty trimmed artist id: its genre family (the smallest when its rows disagree)."""
+    return (
+        artists.select(non_empty_trimmed("artist_id").alias("artist_id"), genre_group("genre").alias("genre_group"))
+        .where(F.col("artist_id").isNotNull())
+        .groupBy("artist_id")
+        .agg(F.min("genre_group").alias("genre_group"))
+    )
+
+
+def _scope(kind: str, column: str) -> F.Column:
+    return F.concat(F.lit(f"{kind}:"), F.col(column))
+
+
+def campaign_halo(spark: SparkSession, sf_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """Plays of the other artists in the promoted artist's genre family, during each
+    observed campaign against the equally long period before it.
+
+    A campaign's halo is its family's plays minus the promoted artist's own.
+    Daily plays per artist are read once: every (artist, day) row is counted
+    both under the artist and under its family (an explode into two scopes),
+    and every campaign window is summed over both scopes in one day-range
+    join. Campaigns whose artist has no artist row have no family and NULL halo.
+    """
+    src = Sources(spark, sf_dir)
+    families = artist_families(src.artists)
+    campaigns = (
+        observed_campaigns(src.marketing_campaigns, cutoff)
+        .withColumn("before_start", F.date_sub("start_date", F.col("campaign_days")))
+        .withColumn("before_end", F.date_sub("start_date", 1))
+        .join(families.withColumnRenamed("artist_id", "campaign_artist"), "campaign_artist", "left")
+    )
+    daily = (
+        _artist_plays(src, require_listener=False)
+        .groupBy("artist_id", "play_date")
+        .agg(F.sum("_plays").alias("plays"))
+        .join(families, "artist_id", "inner")
+    )
+    scoped_daily = daily.select(
+        F.explode(F.array(_scope("artist", "artist_id"), _scope("family", "genre_group"))).alias("scope"),
+        "play_date",
+        "plays",
+    )
+    window = ["start_date", "end_date", "before_start", "before_end"]
+    windows = campaigns.where(F.col("genre_group").isNotNull()).select("campaign_artist", "genre_group", *window).distinct()
+    scoped_windows = windows.select(
+        "*", F.explode(F.array(_scope("artist", "campaign_artist"), _scope("family", "genre_group"))).alias("scope")
+    )
+    spans = [("start_date", "end_date", "during"), ("before_start", "before_end", "before")]
+    sums = sums_over_day_ranges(scoped_windows, ["scope"], spans, scoped_daily, "play_date", "plays")
+    is_family = F.col("scope").startswith("family:")
+    halo = (
+        scoped_windows.join(sums, ["scope", *window], "inner")
+        .groupBy("campaign_artist", "genre_group", *window)
+        .agg(
+            F.sum(F.when(is_family, F.col("during")).otherwise(-F.col("during"))).alias("_halo_during"),
+            F.sum(F.when(is_family, F.col("before")).otherwise(-F.col("before"))).alias("_halo_before"),
+        )
+    )
+    joined = campaigns.join(halo, ["campaign_artist", "genre_group", *window], "left")
+    has_family = F.col("genre_group").isNotNull()
+    during = F.when(has_family, F.coalesce(F.col("_halo_during"), F.lit(0))).cast("bigint")
+    before = F.when(has_family, F.coalesce(F.col("_halo_before"), F.lit(0))).cast("bigint")
+    return joined.select(
+        "campaign_id",
+        F.col("campaign_artist").alias("artist_id"),
+        "genre_group",
+        "campaign_days",
+        during.alias("halo_plays_during"),
+        before.alias("halo_plays_before"),
+        F.when(before > 0, during / before).cast("double").alias("halo_lift"),
+    )
+
+
 def campaign_cost_per_new_listener(
     spark: SparkSession, sf_dir: str, cutoff: dt.date = DEFAULT_CUTOFF
 ) -> DataFrame:
