@@ -161,8 +161,12 @@ def sums_over_day_ranges(
         .groupBy(*keys, *bounds)
         .agg(*[F.sum(F.when(F.col("_span") == i, F.col("_value"))).alias(name) for i, (_, _, name) in enumerate(spans)])
     )
-    return distinct_ranges.join(summed, [*keys, *bounds], "left").select(
-        *keys, *bounds, *[F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name) for _, _, name in spans]
+    # A row may have NULL bounds in one span and a valid other span: match NULL to NULL.
+    r, m = distinct_ranges.alias("_r"), summed.alias("_m")
+    on = [F.col(f"_r.{c}").eqNullSafe(F.col(f"_m.{c}")) for c in [*keys, *bounds]]
+    return r.join(m, on, "left").select(
+        *[F.col(f"_r.{c}").alias(c) for c in [*keys, *bounds]],
+        *[F.coalesce(F.col(f"_m.{name}"), F.lit(0)).cast("bigint").alias(name) for _, _, name in spans],
     )
 
 
