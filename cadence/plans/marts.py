@@ -57,7 +57,8 @@ def growth_quality_mart(
     artists = track_artist_map(src.tracks)
 
     plays = src.stream_events.where(F.col("stream_timestamp").isNotNull())
-    intentional = normalise_category("stream_source").isin(*INTENTIONAL_SOURCES).cast("int")
+    # A play with no source is not intentional (counted as 0, not left out).
+    intentional = F.coalesce(normalise_category("stream_source").isin(*INTENTIONAL_SOURCES), F.lit(False)).cast("int")
     per_listener_month = plays.groupBy(
         "track_id", "listener_id", month_start("stream_timestamp").alias("month")
     ).agg(F.count(F.lit(1)).alias("_plays"), F.sum(intentional).alias("_intentional"))
