@@ -102,4 +102,6 @@ JOBS: dict[str, Job] = {
     "artist_source_mix": audience.artist_source_mix,
     "artist_fan_tiers": audience.artist_fan_tiers,
     "artist_engagement_monthly": audience.artist_engagement_monthly,
+    "track_skip_rate": audience.track_skip_rate,
+    "listener_reactivation": audience.listener_reactivation,
 }
