@@ -87,9 +87,10 @@ def campaign_halo(spark: SparkSession, sf_dir: str, cutoff: dt.date = DEFAULT_CU
 
     A campaign's halo is its family's plays minus the promoted artist's own.
     Daily plays per artist are read once: every (artist, day) row is counted
-    both under the artist and under its family (an explode into two scopes),
-    and every campaign window is summed over both scopes in one day-range
-    join. Campaigns whose artist has no artist row have no family and NULL halo.
+    both under the artist and under its family (an explode into two scopes,
+    then summed per scope and day, so a family contributes one row per day
+    however many artists it has), and every campaign window is summed over
+    both scopes in one day-range join. Campaigns whose artist has no artist row have no family and NULL halo.
     """
     src = Sources(spark, sf_dir)
     families = artist_families(src.artists)
@@ -105,10 +106,15 @@ def campaign_halo(spark: SparkSession, sf_dir: str, cutoff: dt.date = DEFAULT_CU
         .agg(F.sum("_plays").alias("plays"))
         .join(families, "artist_id", "inner")
     )
-    scoped_daily = daily.select(
-        F.explode(F.array(_scope("artist", "artist_id"), _scope("family", "genre_group"))).alias("scope"),
-        "play_date",
-        "plays",
+    # Summed per (scope, day) so a family's series has one row per day, not one per artist.
+    scoped_daily = (
+        daily.select(
+            F.explode(F.array(_scope("artist", "artist_id"), _scope("family", "genre_group"))).alias("scope"),
+            "play_date",
+            "plays",
+        )
+        .groupBy("scope", "play_date")
+        .agg(F.sum("plays").alias("plays"))
     )
     window = ["start_date", "end_date", "before_start", "before_end"]
     windows = campaigns.where(F.col("genre_group").isNotNull()).select("campaign_artist", "genre_group", *window).distinct()
