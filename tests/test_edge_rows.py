@@ -143,3 +143,31 @@ def test_empty_tables_give_zero_counts(spark):
     assert one(spark, root, "streams_overage_profile") == (0, 0, 0, 0, None, None, None)
     assert one(spark, root, "campaigns_spend_audit")[:2] == (0, 0)
     assert len(JOBS["check_suite"](spark, root).collect()) == 17
+
+
+def test_reactivation_needs_three_silent_months(spark):
+    # made up for the test: L1 plays A1 in Jan, May (Feb-Apr silent) and Jul (Jun silent);
+    # L2 plays A1 in Jan and Apr (two silent months); a blank listener is ignored.
+    def play(sid, listener, month, track="T1"):
+        return (sid, listener, track, T(2026, month, 3, 12, 0, 0), 1000, "Alpha", "US", "search", "mobile")
+
+    plays = [play("S1", "L1", 1), play("S2", "L1", 5), play("S3", "L1", 7), play("S4", "L1", 7, "T2"),
+             play("S5", "L2", 1), play("S6", "L2", 4), play("S7", " ", 5)]
+    tracks = [("T1", "A1", "one", 1000, D(2025, 1, 1)), ("T2", " A1", "two", 1000, D(2025, 1, 1))]
+    root = write_tables(spark, tempfile.mkdtemp(prefix="react-"), {"stream_events": plays, "tracks": tracks})
+    got = {(r.month, r.active_listeners, r.new_listeners, r.returning_listeners, r.reactivated_listeners)
+           for r in JOBS["listener_reactivation"](spark, root).collect()}
+    assert got == {(D(2026, 1, 1), 2, 2, 0, 0), (D(2026, 4, 1), 1, 0, 1, 0), (D(2026, 5, 1), 1, 0, 0, 1),
+                   (D(2026, 7, 1), 1, 0, 1, 0)}
+
+
+def test_skip_rate_counts_short_plays_over_known_lengths(spark):
+    # made up for the test: one track, two sources, one play of unknown length
+    def play(sid, ms, source):
+        return (sid, "L1", "T1", T(2026, 1, 3, 12, 0, 0), ms, "Alpha", "US", source, "mobile")
+
+    plays = [play("S1", 29_999, "radio"), play("S2", 30_000, " RADIO "), play("S3", None, "radio"),
+             play("S4", 10, None)]
+    root = write_tables(spark, tempfile.mkdtemp(prefix="skip-"), {"stream_events": plays})
+    got = {tuple(r) for r in JOBS["track_skip_rate"](spark, root).collect()}
+    assert got == {("T1", "radio", 3, 1, 0.5), ("T1", "unknown", 1, 1, 1.0)}
