@@ -107,3 +107,14 @@ def test_multiset_comparison_matches_brute_force(spark):
     cl, cr = Counter(left), Counter(right)
     mismatched = sum(((cl - cr) + (cr - cl)).values())
     assert tuple(got) == (len(left), len(right), mismatched)
+
+
+def test_a_table_the_library_did_not_store_is_never_replaced(spark):
+    import pytest
+
+    spark.sql("CREATE TABLE IF NOT EXISTS default.not_ours_check (x INT) USING parquet")
+    from cadence.sources.sinks import replace_table
+
+    with pytest.raises(ValueError):
+        replace_table(spark.range(1), "not_ours_check", "default")
+    assert spark.catalog.tableExists("default.not_ours_check")
