@@ -1,8 +1,11 @@
 """Approximate aggregates for very large play logs.
 
 Distinct counts use HyperLogLog++ and quantiles use Spark's percentile
-sketch; both merge partial states across tasks, so a hot key costs one small
-sketch per task. Heavy hitters use a mergeable frequent-items summary.
+sketch; both merge partial states across tasks, so a hot key costs one sketch
+per task. Spark's HyperLogLog++ buffer is dense (about 12 KB per group at
+``rsd=0.01``), so it suits few groups with large counts, such as days; for
+millions of small groups, exact distinct pairs are cheaper. Heavy hitters use
+a mergeable frequent-items summary.
 """
 
 from __future__ import annotations

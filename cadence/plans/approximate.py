@@ -20,9 +20,21 @@ def daily_active_listeners_approx(spark: SparkSession, sf_dir: str) -> DataFrame
 
 
 def track_listeners_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per played track id: estimated distinct listeners and exact plays."""
+    """Per played track id: distinct listeners (counted exactly) and exact plays.
+
+    A reach figure within 5% for every track would need a HyperLogLog++
+    buffer of about 12 KB per track in every task (Spark's sketch is always
+    dense), so with millions of tracks the sketches would outweigh the data.
+    Distinct (track, listener) pairs, combined map-side and then counted per
+    track, cost less here and give the exact count, which meets any error
+    bound. Daily reach, with few keys and large counts, keeps the sketch.
+    """
     plays = Sources(spark, sf_dir).stream_events.where(F.col("track_id").isNotNull())
-    return approx_distinct_by(plays, ["track_id"], F.col("listener_id"), "approx_listeners")
+    per_pair = plays.groupBy("track_id", "listener_id").agg(F.count(F.lit(1)).alias("_plays"))
+    return per_pair.groupBy("track_id").agg(
+        F.count("listener_id").cast("bigint").alias("approx_listeners"),
+        F.sum("_plays").cast("bigint").alias("plays"),
+    )
 
 
 def ms_played_quantiles_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
