@@ -54,7 +54,7 @@ def test_quantiles_rank_within_one_percent(spark, root):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (r.streaming_platform, q, got)
 
 
-def test_heavy_hitters_contract(spark, root):
+def test_heavy_hitters_guarantee(spark, root):
     counts = {
         r.track_id: r.plays
         for r in Sources(spark, root).stream_events.where(F.col("track_id").isNotNull())

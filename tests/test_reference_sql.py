@@ -8,7 +8,7 @@ from cadence.plans.catalog import JOBS
 from cadence.plans.reference_sql import reference_sql, reference_sql_names
 from compare import assert_same_rows
 
-# Jobs whose contract fixes an output order, and the columns that order uses.
+# Jobs whose definition fixes an output order, and the columns that order uses.
 ORDERED = {
     "artists_by_status": ["artist_count", "artist_status"],
     "artists_by_genre": ["genre"],
