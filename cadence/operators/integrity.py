@@ -59,14 +59,21 @@ def events_without_prior(
     before the event, so ``earlier`` is first reduced to its minimum time per
     key (a partial aggregation that also absorbs hot keys), and then a keyed
     anti-join with one residual comparison replaces the many-to-many test.
-    Events with a NULL key or time can never match; they bypass the join so
-    that they do not all land in one shuffle partition.
+    Events with a NULL key or time can never match; they carry a spread salt
+    key through the same anti-join, so the events are read once and such rows
+    do not all land in one shuffle partition.
     """
-    first = first_occurrence(earlier, keys, earlier_ts, "_first_ts")
+    first = first_occurrence(earlier, keys, earlier_ts, "_first_ts").withColumn("_salt", F.lit(0).cast("bigint"))
     present = _all_not_null([F.col(k) for k in keys] + [F.col(event_ts)])
-    complete = events.where(present)
-    incomplete = events.where(~present)
-    e, f = complete.alias("_e"), first.alias("_f")
-    cond = [F.col(f"_e.{k}") == F.col(f"_f.{k}") for k in keys] + [F.col("_f._first_ts") <= F.col(f"_e.{event_ts}")]
-    unmatched = e.join(f, cond, "left_anti")
-    return unmatched.unionByName(incomplete)
+    # Events with a NULL key or time can never match. They stay in the same scan and
+    # anti-join, but with a non-zero salt key spread over 1024 values, so they cannot
+    # match any earlier row and do not all land in one shuffle partition.
+    salted = events.withColumn(
+        "_salt", F.when(present, F.lit(0)).otherwise(F.monotonically_increasing_id() % 1024 + 1).cast("bigint")
+    )
+    e, f = salted.alias("_e"), first.alias("_f")
+    cond = [F.col(f"_e.{k}") == F.col(f"_f.{k}") for k in keys] + [
+        F.col("_e._salt") == F.col("_f._salt"),
+        F.col("_f._first_ts") <= F.col(f"_e.{event_ts}"),
+    ]
+    return e.join(f, cond, "left_anti").select(*[F.col(f"_e.{c}") for c in events.columns])

@@ -65,12 +65,8 @@ def test_play_staging_is_narrow(spark, sf0001):
 
 
 # Jobs that read a large log more than once by design: the heavy-hitter count is a
-# separate one-column scan, and engagements with NULL keys bypass the join.
-EXTRA_SCANS = {
-    "top_tracks_approx": "stream_events",
-    "engagements_without_prior_stream": "engagement_events",
-    "engagements_without_prior_stream_detail": "engagement_events",
-}
+# separate one-column scan.
+EXTRA_SCANS = {"top_tracks_approx": "stream_events"}
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - EAGER))
