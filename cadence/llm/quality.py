@@ -71,6 +71,9 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     df = df.withColumns(steps[0]).select(*keep)
     for step in steps[1:]:
         df = df.withColumns(step)
+    # The id is never negative. It keeps later filters above this step; pushed below it, they
+    # would repeat all the steps inside one another.
+    counted = F.when(F.monotonically_increasing_id() >= 0, F.col("n_repeat_words")).alias("n_repeat_words")
     return df.select(
         "row",
         F.size("words").cast("long").alias("n_words"),
@@ -79,7 +82,7 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        "n_repeat_words",
+        counted,
     )
 
 
