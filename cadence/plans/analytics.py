@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import count_where, normalise_category, trim_spaces
-from cadence.plans.common import last_observed_month, month_start, months_between_starts, track_artist_map
+from cadence.plans.common import last_observed_month, month_start, months_between_starts, with_artist
 from cadence.plans.staging import DEFAULT_CUTOFF, stage_artists, stage_tracks
 from cadence.sources import Sources
 
@@ -33,7 +33,7 @@ def artist_play_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("_plays"), F.sum("ms_played").alias("_ms")
     )
     return (
-        per_pair.join(track_artist_map(src.tracks), "track_id", "inner")
+        per_pair.transform(with_artist, src.tracks)
         .groupBy("artist_id")
         .agg(
             F.sum("_plays").cast("bigint").alias("plays"),
@@ -116,7 +116,7 @@ def artist_engagement_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     per_track = plays.unionByName(actions)
     totals = (
-        per_track.join(track_artist_map(src.tracks), "track_id", "inner")
+        per_track.transform(with_artist, src.tracks)
         .groupBy("artist_id")
         .agg(
             F.sum("p").cast("bigint").alias("plays"),
@@ -131,18 +131,19 @@ def artist_engagement_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _artist_plays(src: Sources, require_listener: bool) -> DataFrame:
+def _artist_plays(src: Sources, require_listener: bool, per_listener: bool = True) -> DataFrame:
     """Plays with a timestamp (and optionally a non-empty listener), tagged with their artist.
 
-    Rows are grouped per (track, listener, day) before the artist lookup.
+    Rows are grouped per track and day, and per listener where asked for, before the artist lookup.
     """
     plays = src.stream_events.where(F.col("stream_timestamp").isNotNull())
     if require_listener:
         plays = plays.where(_valid_listener())
-    daily = plays.groupBy("track_id", "listener_id", F.to_date("stream_timestamp").alias("play_date")).agg(
+    listener = ["listener_id"] if per_listener else []
+    daily = plays.groupBy("track_id", *listener, F.to_date("stream_timestamp").alias("play_date")).agg(
         F.count(F.lit(1)).alias("_plays"), F.min("stream_timestamp").alias("_first_ts")
     )
-    return daily.join(track_artist_map(src.tracks), "track_id", "inner")
+    return daily.transform(with_artist, src.tracks)
 
 
 def artist_monthly_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -279,7 +280,7 @@ def top_tracks_per_artist(spark: SparkSession, sf_dir: str, top_n: int = 3) -> D
         src.stream_events.where(F.col("track_id").isNotNull())
         .groupBy("track_id")
         .agg(F.count(F.lit(1)).cast("bigint").alias("plays"))
-        .join(track_artist_map(src.tracks), "track_id", "inner")
+        .transform(with_artist, src.tracks)
     )
     rank = Window.partitionBy("artist_id").orderBy(F.desc("plays"), F.asc("track_id"))
     return (
@@ -350,9 +351,15 @@ def streams_dimension_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     from cadence.plans.staging import stage_stream_events
 
-    staged = stage_stream_events(Sources(spark, sf_dir).stream_events)
-    return staged.cube("streaming_platform", "country", "device_type").agg(
+    dimensions = ["streaming_platform", "country", "device_type"]
+    # Summed per combination first, so the cube expands those rows and not every play.
+    combined = (
+        stage_stream_events(Sources(spark, sf_dir).stream_events)
+        .groupBy(*dimensions)
+        .agg(F.count(F.lit(1)).alias("_plays"), F.sum("ms_played").alias("_ms"))
+    )
+    return combined.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("grouping_level"),
-        F.count(F.lit(1)).cast("bigint").alias("plays"),
-        F.sum("ms_played").cast("bigint").alias("total_ms_played"),
+        F.coalesce(F.sum("_plays"), F.lit(0)).cast("bigint").alias("plays"),
+        F.sum("_ms").cast("bigint").alias("total_ms_played"),
     )

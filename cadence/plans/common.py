@@ -25,6 +25,23 @@ def track_artist_map(tracks: DataFrame) -> DataFrame:
     )
 
 
+def join_spread(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", salts: int = 16) -> DataFrame:
+    """Join ``lookup`` (one row per key) to rows of which one key may have a large share.
+
+    Each lookup row is repeated per salt, and a row's salt comes from a hash of its other columns, so
+    a chart hit's rows, and those without a key, go to ``salts`` tasks instead of one.
+    """
+    others = [F.col(c) for c in rows.columns if c != key]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*others), F.lit(salts).cast("bigint")))
+    each = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint")))
+    return salted.join(lookup.withColumn("_salt", each), [key, "_salt"], how).drop("_salt")
+
+
+def with_artist(rows: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Add the artist of each row's ``track_id``; rows without a known artist are left out."""
+    return join_spread(rows, track_artist_map(tracks), "track_id")
+
+
 def month_start(c: Column | str) -> Column:
     """First day of the calendar month of a date or timestamp."""
     col = F.col(c) if isinstance(c, str) else c

@@ -31,7 +31,7 @@ def observed_campaigns(campaigns: DataFrame, cutoff) -> DataFrame:
     artist = trim_spaces("artist_id")
     return (
         campaigns.where(
-            (trim_spaces("campaign_id") != "")
+            (F.col("campaign_id") != "")
             & (artist != "")
             & F.col("start_date").isNotNull()
             & (F.col("start_date") <= F.col("end_date"))
@@ -49,7 +49,7 @@ def campaign_lift(spark: SparkSession, sf_dir: str, cutoff: dt.date = DEFAULT_CU
         "before_start", F.date_sub("start_date", F.col("campaign_days"))
     ).withColumn("before_end", F.date_sub("start_date", 1))
     daily = (
-        _artist_plays(src, require_listener=False)
+        _artist_plays(src, require_listener=False, per_listener=False)
         .groupBy("artist_id", "play_date")
         .agg(F.sum("_plays").alias("plays"))
         .withColumnRenamed("artist_id", "campaign_artist")
@@ -101,7 +101,7 @@ def campaign_halo(spark: SparkSession, sf_dir: str, cutoff: dt.date = DEFAULT_CU
         .join(families.withColumnRenamed("artist_id", "campaign_artist"), "campaign_artist", "left")
     )
     daily = (
-        _artist_plays(src, require_listener=False)
+        _artist_plays(src, require_listener=False, per_listener=False)
         .groupBy("artist_id", "play_date")
         .agg(F.sum("_plays").alias("plays"))
         .join(families, "artist_id", "inner")

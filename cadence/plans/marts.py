@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions import normalise_category, trim_spaces
-from cadence.plans.common import last_observed_month, month_start, track_artist_map
+from cadence.plans.common import last_observed_month, month_start, with_artist
 from cadence.plans.staging import DEFAULT_CUTOFF, stage_artists
 from cadence.sources import Sources
 
@@ -54,9 +54,10 @@ def growth_quality_mart(
     last_month = last_observed_month(cutoff)
     recent_start = F.add_months(last_month, -(window_months - 1))
     prior_start = F.add_months(last_month, -(2 * window_months - 1))
-    artists = track_artist_map(src.tracks)
 
-    plays = src.stream_events.where(F.col("stream_timestamp").isNotNull())
+    # The window's first and last instants reach the scan as filters.
+    first, end = (F.to_date(d).cast("timestamp_ntz") for d in (prior_start, F.add_months(last_month, 1)))
+    plays = src.stream_events.where((F.col("stream_timestamp") >= first) & (F.col("stream_timestamp") < end))
     # A play with no source is not intentional (counted as 0, not left out).
     intentional = F.coalesce(normalise_category("stream_source").isin(*INTENTIONAL_SOURCES), F.lit(False)).cast("int")
     per_listener_month = plays.groupBy(
@@ -65,7 +66,7 @@ def growth_quality_mart(
     tagged = (
         per_listener_month.withColumn("period", _period(F.col("month"), recent_start, prior_start, last_month))
         .where(F.col("period").isNotNull())
-        .join(artists, "track_id", "inner")
+        .transform(with_artist, src.tracks)
     )
     listener_id = F.col("listener_id")
     valid_listener = listener_id.isNotNull() & (trim_spaces(listener_id) != "")
@@ -94,7 +95,7 @@ def growth_quality_mart(
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("period", _period(F.col("month"), recent_start, prior_start, last_month))
         .where(F.col("period").isNotNull())
-        .join(artists, "track_id", "inner")
+        .transform(with_artist, src.tracks)
         .groupBy("artist_id")
         .agg(
             F.sum(F.when(F.col("period") == "prior", F.col("_n")).otherwise(0)).cast("bigint").alias("prior_engagements"),

@@ -97,7 +97,14 @@ def check_positive_duration(spark: SparkSession, sf_dir: str) -> DataFrame:
 def check_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All seventeen tests: (model, column_name, check_name, failures, passed).
 
-    Pass the report to ``cadence.operators.checks.raise_on_failure`` to fail a
-    pipeline when any test fails.
+    ``require_passing_suite`` also signals the overall result.
     """
     return run_suite(staged_models(spark, sf_dir), staged_checks())
+
+
+def require_passing_suite(spark: SparkSession, sf_dir: str, report_path: str) -> DataFrame:
+    """Run the suite, keep its report as Parquet at ``report_path``, and raise if any test failed."""
+    check_suite(spark, sf_dir).write.parquet(report_path)
+    report = spark.read.parquet(report_path)
+    raise_on_failure(report)
+    return report

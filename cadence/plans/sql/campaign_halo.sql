@@ -14,7 +14,7 @@ fam AS (
                ELSE 'Other'
              END) AS genre_group
   FROM artists WHERE nullif(trim(artist_id, ' '), '') IS NOT NULL GROUP BY 1),
-c AS (SELECT campaign_id, trim(artist_id, ' ') AS artist_id, start_date, end_date, (end_date - start_date + 1) AS days FROM marketing_campaigns WHERE trim(campaign_id, ' ') <> '' AND trim(artist_id, ' ') <> '' AND start_date IS NOT NULL AND start_date <= end_date AND end_date <= DATE '2026-08-15'),
+c AS (SELECT campaign_id, trim(artist_id, ' ') AS artist_id, start_date, end_date, (end_date - start_date + 1) AS days FROM marketing_campaigns WHERE campaign_id <> '' AND trim(artist_id, ' ') <> '' AND start_date IS NOT NULL AND start_date <= end_date AND end_date <= DATE '2026-08-15'),
 p AS (SELECT m.artist_id, f.genre_group, CAST(s.stream_timestamp AS DATE) AS d, count(*) AS n
       FROM stream_events s JOIN m ON s.track_id = m.track_id JOIN fam f ON f.artist_id = m.artist_id
       WHERE s.stream_timestamp IS NOT NULL GROUP BY 1, 2, 3),

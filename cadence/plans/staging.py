@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import genre_group, normalise_category, title_case, trim_spaces, unknown_if_missing
 from cadence.operators.intervals import observation_status
+from cadence.plans.common import join_spread
 from cadence.sources import Sources, publish_view
 
 # The last day of behavioural data; campaigns after it cannot be measured.
@@ -97,7 +98,7 @@ def mark_overages(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     d = F.col("_duration")
     ms = F.col("ms_played")
     over = ms.isNotNull() & d.isNotNull() & (ms > d)
-    joined = plays.join(track_durations(tracks), "track_id", "left")
+    joined = join_spread(plays, track_durations(tracks), "track_id", "left")
     return joined.select(
         *[F.col(c) for c in plays.columns],
         F.coalesce(over, F.lit(False)).alias("is_overage"),

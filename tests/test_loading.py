@@ -85,6 +85,27 @@ def test_rerun_of_a_merged_batch_is_noop(spark):
     assert sorted(map(repr, map(tuple, stored.collect()))) == before
 
 
+def test_half_finished_attempt_is_not_read(spark):
+    """A write that lost its success marker, as after a crash, and its rerun count once."""
+    import glob
+    import os
+
+    batch = spark.createDataFrame(ROWS, SCHEMA)
+    log_root = new_work_dir(spark, "changes/half-finished")
+    expected = sorted(map(repr, map(tuple, upsert_by_key(spark, batch, log_root, "k", "_order", 0).collect())))
+    for marker in glob.glob(f"{log_root}/batch=0/attempt=*/_SUCCESS"):
+        os.remove(marker)
+    again = upsert_by_key(spark, batch, log_root, "k", "_order", 0)
+    assert sorted(map(repr, map(tuple, again.collect()))) == expected
+
+
+def test_key_without_any_order_keeps_its_row(spark):
+    from cadence.sources.sinks import latest_per_key
+
+    rows = spark.createDataFrame([("a", 1, None), ("b", 2, None), ("b", 3, 1)], SCHEMA)
+    assert sorted(map(tuple, latest_per_key(rows, "k", "_order").collect())) == [("a", 1), ("b", 3)]
+
+
 def test_batch_with_a_hot_key_is_reduced_before_the_log(spark):
     # made up for the test: one key holds most of the batch
     rows = [("hot", i, i) for i in range(500)] + [("cold", -1, 10_000), (None, 0, 3)]
