@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.tables import documents_of
+from cadence.llm.tables import documents_of, stored
 from cadence.llm.words import sequence_hashes, slices, spaced, word_hashes, words_left
 
 #: Hash buckets of each model; the only corpus statistics that reach the driver.
@@ -43,6 +43,32 @@ def _bucket_counts(batches):
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[0][used]), pa.array(totals[1][used])], ["bucket", "raw", "target"])
 
 
+def _cut(rows: DataFrame, column: str, k: int) -> tuple[int, int]:
+    """The k-th largest value of a long column, and how many of the rows with that value belong to the k.
+
+    The value is found sixteen bits at a time, from counts of at most 65,536 groups, so no task
+    ever holds or sorts all rows.
+    """
+    found = None
+    for shift in (48, 32, 16, 0):
+        inside = rows if found is None else rows.where(F.shiftright(column, shift + 16) == found)
+        for found, n in sorted(inside.groupBy(F.shiftright(column, shift)).count().collect(), reverse=True):
+            if n >= k:
+                break
+            k -= n
+    return found, k
+
+
+def largest(rows: DataFrame, column: str, k: int) -> DataFrame:
+    """The k rows with the largest values of a long column; among equal ones the smallest ``row`` numbers."""
+    if k <= 0:
+        return rows.where("false")
+    value, left = _cut(rows, column, k)
+    ties = rows.where(F.col(column) == value).select((-F.col("row")).alias("place"))
+    last, _ = _cut(ties, "place", left)
+    return rows.where((F.col(column) > value) | ((F.col(column) == value) & (F.col("row") <= -last)))
+
+
 def resampled(docs: DataFrame, target_ids: DataFrame, share: float = 0.25, seed: int = 42) -> DataFrame:
     """Draw a ``share`` of the documents, in proportion to how much likelier the target makes them.
 
@@ -74,5 +100,12 @@ def resampled(docs: DataFrame, target_ids: DataFrame, share: float = 0.25, seed:
 
     kind = source.schema["doc_id"].dataType.simpleString()
     even = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    drawn = source.mapInArrow(weigh, f"doc_id {kind}, log_weight double").withColumn("noisy_weight", F.col("log_weight") - F.log(-F.log(even)))
-    return drawn.orderBy(F.desc("noisy_weight"), "doc_id").limit(round(share * docs.count()))
+    noisy = F.col("log_weight") - F.log(-F.log(even))
+    weighed = source.mapInArrow(weigh, f"doc_id {kind}, log_weight double").withColumn("noisy_weight", noisy)
+    # Ranks are whole millionths of the weight, which leaves room for the longest texts.
+    rows = stored(
+        weighed.withColumns({"rank": (F.col("noisy_weight") * 1_000_000).cast("long"), "row": F.monotonically_increasing_id()}),
+        "document-weights",
+    )
+    drawn = largest(rows, "rank", round(share * rows.count()))
+    return drawn.select("doc_id", "log_weight", "noisy_weight").orderBy(F.desc("noisy_weight"), "doc_id")

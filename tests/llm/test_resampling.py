@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from cadence.llm.resampling import resampled
+from cadence.llm.resampling import largest, resampled
 from rows import SCHEMA, frame, made_documents
 
 
@@ -20,3 +20,11 @@ def test_target_like_documents_are_drawn(spark):
     even = [x["log_weight"] for x in resampled(docs, target.limit(0), share=1.0).collect()]
     assert len(even) == len(rows) and set(even) == {0.0}
     assert resampled(spark.createDataFrame([], SCHEMA), target).collect() == []
+
+
+def test_largest_rows_with_ties(spark):
+    values = [5, -3, 5, 5, 0, 1 << 40, -(1 << 50), 5, 70_000, -3]
+    rows = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "value long, row long")
+    ranked = sorted(range(len(values)), key=lambda i: (-values[i], i))
+    for k in (0, 1, 3, 4, 6, 9, 10):
+        assert sorted(r["row"] for r in largest(rows, "value", k).collect()) == sorted(ranked[:k])
