@@ -80,6 +80,23 @@ def test_components_match_union_find(spark):
     assert components(spark.createDataFrame([], "x long, y long")).collect() == []
 
 
+def test_components_across_many_tasks(spark):
+    """A long chain and a hub, read by so many tasks that none sees a whole component."""
+    r = random.Random(5)
+    edges = [(i, i + 1) for i in range(1000)] + [(5000, 5000 + i) for i in range(1, 1000)] + [(7, 7), (None, 3), (8000, 8001)]
+    r.shuffle(edges)
+    split = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "4k"}
+    before = {k: spark.conf.get(k) for k in split}
+    try:
+        for k, v in split.items():
+            spark.conf.set(k, v)
+        found = components(spark.createDataFrame(edges, "x long, y long").repartition(12)).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(map(tuple, found)) == [(i, 0) for i in range(1001)] + [(i, 5000) for i in range(5000, 6000)] + [(8000, 8000), (8001, 8000)]
+
+
 def test_repeated_lines_match_brute_force(spark):
     """One line of each component of similar lines stays; the rest of every text is untouched."""
     r = random.Random(6)
