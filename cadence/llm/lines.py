@@ -103,10 +103,11 @@ def _line_places(batches):
             )
 
 
-def _candidates(batches):
-    """Pair each line of a band with the band's first line and with the one before it.
+def _neighbours(batches):
+    """Each line of a band with the band's first line and with the one before it.
 
-    Rows arrive sorted by band and line, so a band of any size passes through without being held.
+    Rows arrive sorted by band, so a band of any size passes through without being held. Bands of
+    a single line have no rows.
     """
     band = head = last = None
     for batch in batches:
@@ -120,11 +121,9 @@ def _candidates(batches):
         first = np.maximum.accumulate(np.where(starts, np.arange(len(lines)), -1))
         heads = np.where(first >= 0, lines[first], 0 if head is None else head)
         band, head, last = bands[-1], heads[-1], lines[-1]
-        found = [np.stack([lines[m], other[m]]) for other in (heads, before) if (m := ~starts & (lines != other)).any()]
-        if found:
-            a, b = np.concatenate(found, axis=1)
-            pairs = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)], axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["a", "b"])
+        found = ~starts & (lines != before)
+        if found.any():
+            yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (bands, lines, heads, before)], ["band", "line", "head", "before"])
 
 
 def _line_texts(bits: np.ndarray):
@@ -170,19 +169,9 @@ def _hash_filter(lines: DataFrame) -> np.ndarray:
     return bits
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Places of the lines to remove from each document: (doc_id, text_key, places from 0)."""
-    keyed = documents_of(docs).withColumn("text_key", text_key())
-    kind = keyed.schema["doc_id"].dataType.simpleString()
-    lines = stored(keyed.mapInArrow(_line_places, f"doc_id {kind}, text_key int, place int, line long, bands array<long>"), "lines")
-    candidates = stored(
-        lines.select(F.explode("bands").alias("band"), "line")
-        .repartition("band")
-        .sortWithinPartitions("band", "line")
-        .mapInArrow(_candidates, "a long, b long")
-        .distinct(),
-        "line-candidates",
-    )
+def _similar_pairs(keyed: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
+    """The candidate pairs (a, b) whose texts are similar enough."""
+    candidates = stored(candidates.distinct(), "line-candidates")
     wanted = candidates.select(F.col("a").alias("line")).union(candidates.select("b"))
     texts = stored(
         keyed.select("text").mapInArrow(_line_texts(_hash_filter(wanted)), "line long, text string").groupBy("line").agg(F.first("text").alias("text")),
@@ -191,7 +180,48 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     pairs = candidates.join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b"
     )
-    groups = components(pairs.mapInArrow(_similar(similarity), "a long, b long"))
+    return stored(pairs.mapInArrow(_similar(similarity), "a long, b long"), "line-links")
+
+
+def _apart(bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share a band but no component, where the band has more than one pair."""
+    members = bands.select("band", "line").union(bands.where("before = head").select("band", "head"))
+    placed = members.join(groups, members["line"] == groups["node"], "left").select("band", "line", F.coalesce("component", "line").alias("component"))
+    placed = stored(placed, "line-bands-placed")
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    split = stored(placed.join(mixed.where("low < high and n > 2").select("band"), "band"), "line-bands-split")
+    other = split.select("band", F.col("line").alias("b"), F.col("component").alias("other"))
+    return split.join(other, "band").where("component < other").select(F.greatest("line", "b").alias("a"), F.least("line", "b").alias("b"))
+
+
+def line_groups(keyed: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Components (node, component) of the lines that share a band and are similar.
+
+    Most lines are linked by a look at two others of each band, in an order that differs from band
+    to band. Lines of a band that are still in different components are then all compared; pairs
+    inside a component can't change the result.
+    """
+    bands = stored(
+        lines.select(F.explode("bands").alias("band"), "line")
+        .repartition("band")
+        .sortWithinPartitions("band", F.xxhash64("band", "line"), "line")
+        .mapInArrow(_neighbours, "band long, line long, head long, before long"),
+        "line-bands",
+    )
+    near = F.explode(F.array("head", "before")).alias("other")
+    near = bands.select("line", near).select(F.greatest("line", "other").alias("a"), F.least("line", "other").alias("b"))
+    links = _similar_pairs(keyed, near, similarity)
+    groups = components(links)
+    more = _similar_pairs(keyed, _apart(bands, groups), similarity)
+    return groups if more.isEmpty() else components(links.union(more))
+
+
+def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """Places of the lines to remove from each document: (doc_id, text_key, places from 0)."""
+    keyed = documents_of(docs).withColumn("text_key", text_key())
+    kind = keyed.schema["doc_id"].dataType.simpleString()
+    lines = stored(keyed.mapInArrow(_line_places, f"doc_id {kind}, text_key int, place int, line long, bands array<long>"), "lines")
+    groups = line_groups(keyed, lines, similarity)
 
     placed = stored(
         lines.join(groups, lines["line"] == groups["node"], "left").select(

@@ -129,6 +129,19 @@ def test_repeated_lines_match_brute_force(spark):
     assert all(row["n_chars"] == len(row["text"]) for row in found.collect() if row["text"] != dict((x[0], x[1]) for x in rows)[row["doc_id"]])
 
 
+def test_variants_of_one_template_leave_one_line(spark):
+    """Most variants are only similar to their template, not to each other."""
+    r = random.Random(7)
+    rows, template = [], made_documents()[0]
+    for k in range(3):
+        stem = "".join(r.choice("abcdefghij ") for _ in range(120)).strip()
+        variants = [stem] + [stem[:i] + "XYZ"[k] + stem[i + 1 :] for i in range(len(stem))]
+        r.shuffle(variants)
+        rows += [(1000 * k + i, x, *template[2:]) for i, x in enumerate(variants)]
+    found = without_repeated_lines(frame(spark, rows)).where("text != ''").select("doc_id").collect()
+    assert sorted(x["doc_id"] for x in found) == [0, 1000, 2000]
+
+
 @pytest.mark.parametrize("job", [near_duplicates, without_repeated_lines])
 def test_odd_and_empty_tables(spark, job):
     rows = made_documents(8, 5) + [(None, "null id", *made_documents()[0][2:]), (None, None, *made_documents()[0][2:])]
