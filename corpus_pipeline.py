@@ -8,6 +8,7 @@ back, so a failure costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.llm.decontamination import contaminated_words
 from cadence.llm.jobs import table, tokenizer_file
@@ -29,10 +30,15 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
-    groups = near_duplicates(docs, shingle=4, distance=4)
-    first = groups.where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
+    """Keep one row of each SimHash group: the one with the smallest id, a NULL id coming last.
+
+    Ids may be missing or shared, so every row gets a number, stored to stay the same in both uses.
+    """
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    key = F.struct(F.col("row.doc_id").isNull().alias("missing"), "row.doc_id", F.xxhash64("row.text").alias("text_hash"), "number")
+    groups = near_duplicates(rows.select(key.alias("doc_id"), "row.text"), shingle=4, distance=4)
+    first = groups.where("doc_id <=> component_id").select("doc_id.number")
+    return rows.join(first, "number", "left_semi").select("row.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

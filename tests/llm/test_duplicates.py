@@ -13,6 +13,7 @@ import xxhash
 from cadence.llm.components import components
 from cadence.llm.lines import jaccard, without_repeated_lines
 from cadence.llm.simhash import block_masks, close_links, near_duplicates
+from corpus_pipeline import near_duplicate_removal
 from rows import SCHEMA, frame, made_documents
 
 
@@ -53,6 +54,17 @@ def test_simhash_groups_match_brute_force(spark):
     assert {(d, f, c) for d, f, c in found} == {(d, f"{prints[d]:016x}", expected[d]) for d in prints}
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Repeated rows, ids shared by different texts, and missing ids."""
+    r = random.Random(9)
+    one, two, three, four = (" ".join(str(r.random()) for _ in range(30)) for _ in range(4))
+    pairs = [(1, one), (1, one), (2, one), (1, two), (3, two), (None, three), (None, three), (None, four), (4, four), (None, one)]
+    docs = frame(spark, [(i, t, *made_documents()[0][2:]) for i, t in pairs])
+    found = near_duplicate_removal(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted((x["text"], x["doc_id"]) for x in found.collect()) == sorted([(one, 1), (two, 1), (three, None), (four, 4)])
+
+
 def test_blocks_meet_for_every_close_pair():
     r = random.Random(1)
     masks = [m & (1 << 64) - 1 for m in block_masks(4)]
