@@ -4,7 +4,8 @@
    short phrases inside it. Equal windows have equal anchors, and neighbouring windows mostly
    share theirs, so a run of windows travels as one row to the task that owns its anchor.
    Windows that repeat within one batch of documents are settled there, and only one witness of
-   each goes on, so large groups of copies shrink before the shuffle.
+   each goes on, so large groups of copies shrink before the shuffle. Windows around a very common
+   phrase travel alone, each to the task that owns its own hash.
 2. The owner of an anchor confirms which windows recur.
 3. Back at the documents, each batch compiles the recurring passages it holds into small
    Aho-Corasick automata and streams its texts through them to locate every occurrence.
@@ -23,6 +24,8 @@ from cadence.llm.words import mix, sequence_hashes, slices, spaced, word_hashes,
 
 #: Pattern characters in one automaton; bounds its memory to some tens of MB.
 SHARD_CHARS = 400_000
+#: Runs of one anchor from which on its windows are dealt out by their own hashes; bounds what a task remembers.
+CROWDED = 10_000
 #: Bytes kept of a window's hash, beside the 8 of its anchor.
 CODE = 6
 
@@ -49,8 +52,44 @@ def _packed(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(data)])
 
 
-def _anchored_windows(window: int):
-    """Runs of windows by anchor, and the runs already known to recur (those have no codes)."""
+def _anchor_counts(window: int):
+    """Runs of each anchor, counted in slices of the texts; an anchor's single run in a slice is left out.
+
+    The counts only decide how windows are dealt out, so they may be somewhat low.
+    """
+    phrase = max(1, window // 3)
+
+    def run(batches):
+        for batch in batches:
+            texts = [spaced(t.as_py()) for t in batch.column("text").cast(pa.binary())]
+            for a, b in slices(texts, 1 << 22):
+                hashes, counts = word_hashes(texts[a:b])
+                if len(hashes) < window:
+                    continue
+                anchors = window_minimum(sequence_hashes(hashes, phrase), window - phrase + 1)
+                whole = np.flatnonzero(words_left(counts)[: len(anchors)] >= window)
+                if not len(whole):
+                    continue
+                anchors = anchors[whole]
+                starts, _ = _runs((anchors[1:] != anchors[:-1]) | (whole[1:] != whole[:-1] + 1), len(whole))
+                found, n = np.unique(anchors[starts], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1])], ["anchor", "n"])
+
+    return run
+
+
+def crowded_anchors(docs: DataFrame, window: int) -> np.ndarray:
+    """Anchors with more than CROWDED runs, in order; there is at most one for so many runs."""
+    counts = docs.select("text").mapInArrow(_anchor_counts(window), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    found = [row["anchor"] for row in counts.where(F.col("n") > CROWDED).select("anchor").collect()]
+    return np.sort(np.array(found, np.int64).view(np.uint64))
+
+
+def _anchored_windows(window: int, crowded: np.ndarray):
+    """Runs of windows by anchor, and the runs already known to recur (those have no codes).
+
+    A window with a crowded anchor gets one made of its own hash instead.
+    """
     phrase = max(1, window // 3)
 
     def run(batches):
@@ -67,6 +106,8 @@ def _anchored_windows(window: int):
                 if not len(whole):
                     continue
                 codes, anchors = codes[whole], anchors[whole]
+                if len(crowded):
+                    anchors = np.where(np.isin(anchors, crowded), mix(codes + anchors), anchors)
                 owner = np.repeat(np.arange(a, b), counts)[whole]
                 first = whole - (np.cumsum(counts) - counts)[owner - a]
 
@@ -259,7 +300,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     keyed = documents_of(docs).withColumn("text_key", text_key())
     kind = keyed.schema["doc_id"].dataType.simpleString()
     runs = (
-        keyed.mapInArrow(_anchored_windows(window), f"anchor long, doc_id {kind}, text_key int, first int, n int, codes binary")
+        keyed.mapInArrow(_anchored_windows(window, crowded_anchors(keyed, window)), f"anchor long, doc_id {kind}, text_key int, first int, n int, codes binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_recurring_runs, f"doc_id {kind}, text_key int, first int, n int")

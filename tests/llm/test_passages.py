@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadence.llm.decontamination import contaminated_words
 from cadence.llm.jobs import table
+from cadence.llm import passages
 from cadence.llm.passages import without_repeated_passages
 from rows import SCHEMA, frame, made_documents
 
@@ -35,6 +38,28 @@ def test_repeated_passages_match_brute_force(spark, window):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_windows_around_a_common_phrase_are_dealt_out(spark, monkeypatch):
+    """No task has to remember all the surroundings of a phrase that many documents share."""
+    r = random.Random(3)
+    phrase = " ".join(f"common{k}" for k in range(20))
+    texts = [" ".join([*(str(r.random()) for _ in range(20)), phrase, *(str(r.random()) for _ in range(20))]) for _ in range(300)]
+    texts += [texts[0] + " end", "start " + texts[1]]
+    docs = frame(spark, [(i, t, *made_documents()[0][2:]) for i, t in enumerate(texts)]).repartition(3)
+
+    def largest_group():
+        windows = passages._anchored_windows(35, passages.crowded_anchors(docs, 35))
+        dealt = docs.select("doc_id", "text", F.lit(0).alias("text_key")).mapInArrow(
+            windows, "anchor long, doc_id long, text_key int, first int, n int, codes binary"
+        )
+        return dealt.groupBy("anchor").count().agg(F.max("count")).first()[0]
+
+    assert largest_group() > 100
+    monkeypatch.setattr(passages, "CROWDED", 20)
+    assert largest_group() <= 20
+    expected = {(i, *f) for i, f in enumerate(removed_words(texts, 35))}
+    assert set(map(tuple, without_repeated_passages(docs).collect())) == expected
+
+
 def test_repeated_passages_of_documents(spark, sf0001):
     docs = table(spark, sf0001, "documents")
     rows = docs.select("doc_id", "text").collect()
