@@ -18,7 +18,8 @@ from cadence.llm.components import components
 from cadence.llm.tables import documents_of, stored, text_key, with_document
 from cadence.llm.words import mix, slices
 
-SHINGLE = 8
+#: Short enough that a line of 60 characters with one of them changed is still similar.
+SHINGLE = 5
 #: Bands of four: a pair of similarity 0.8 meets in some band with a chance of 99.5 %.
 BANDS, ROWS = 10, 4
 #: Bits of the filter of candidate lines that goes to every task; its size is fixed.

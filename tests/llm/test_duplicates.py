@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 from cadence.llm.components import components
-from cadence.llm.lines import jaccard, without_repeated_lines
+from cadence.llm.lines import SHINGLE, jaccard, without_repeated_lines
 from cadence.llm.simhash import block_masks, close_links, near_duplicates
 from corpus_pipeline import near_duplicate_removal
 from rows import SCHEMA, frame, made_documents
@@ -112,7 +112,7 @@ def test_components_across_many_tasks(spark):
 def test_repeated_lines_match_brute_force(spark):
     """One line of each component of similar lines stays; the rest of every text is untouched."""
     r = random.Random(6)
-    stem = ["".join(r.choice("abcdefghij ") for _ in range(120)).strip() for _ in range(25)]
+    stem = ["".join(r.choice("abcdefghij ") for _ in range(size)).strip() for size in [120] * 25 + [40, 50, 60, 70, 80] * 3]
     rows, template = [], made_documents()[0]
     for i in range(80):
         lines = []
@@ -126,7 +126,7 @@ def test_repeated_lines_match_brute_force(spark):
 
     places = [(i, k, x) for i, t, *_ in rows for k, x in enumerate((t or "").split("\n")) if x.strip()]
     texts = sorted({x for _, _, x in places})
-    group = groups_of(texts, [(a, b) for a, b in combinations(texts, 2) if min(map(len, (a, b))) >= 8 and jaccard(a, b) >= 0.8])
+    group = groups_of(texts, [(a, b) for a, b in combinations(texts, 2) if min(map(len, (a, b))) >= SHINGLE and jaccard(a, b) >= 0.8])
     first = {}
     for i, k, x in places:
         first.setdefault(group[x], (i, k))
@@ -141,6 +141,15 @@ def test_repeated_lines_match_brute_force(spark):
     assert all(row["n_chars"] == len(row["text"]) for row in found.collect() if row["text"] != dict((x[0], x[1]) for x in rows)[row["doc_id"]])
 
 
+def test_short_lines_with_one_changed_character_are_similar(spark):
+    """The notices are made up for this test."""
+    notices = ["Copyright 2019 by the Example Press, all rights are reserved", "Read more about this topic in our weekly letter to subscribers of news"]
+    changed = [x[:30] + "#" + x[31:] for x in notices]
+    rows = [(i, x, *made_documents()[0][2:]) for i, x in enumerate(notices + changed)]
+    found = {x["doc_id"]: x["text"] for x in without_repeated_lines(frame(spark, rows)).collect()}
+    assert found == {0: notices[0], 1: notices[1], 2: "", 3: ""}
+
+
 def test_variants_of_one_template_leave_one_line(spark):
     """Most variants are only similar to their template, not to each other."""
     r = random.Random(7)
