@@ -8,7 +8,7 @@ shards whose column ranges are narrow in every dimension, which lets readers ski
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -53,10 +53,10 @@ def _trailing_ones(value: int) -> int:
     return (~value & (value + 1)).bit_length() - 1
 
 
-def _leading_bytes(column: str) -> Column:
-    """The first seven bytes of a string as a number of the same order; NULL comes first."""
-    digits = F.rpad(F.hex(F.substring(F.col(column).cast("string").cast("binary"), 1, 7)), 14, "0")
-    return F.coalesce(F.conv(digits, 16, 10).cast("long"), F.lit(-1))
+def _places(docs: DataFrame, column: str) -> DataFrame:
+    """Each distinct value of a column as text, with a number of the same order."""
+    values = docs.select(F.col(column).cast("string").alias(column)).where(F.col(column).isNotNull()).distinct().orderBy(column)
+    return stored(values.select(column, F.monotonically_increasing_id().alias("place")), f"shard-{column}")
 
 
 def hilbert_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
@@ -69,16 +69,16 @@ def hilbert_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     one more, curve the cell's place on the curve, slot the row's place in its shard from 0.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    rows = stored(
-        docs.select(
-            "doc_id",
-            (F.octet_length(text) + 1).cast("long").alias("size"),
-            F.crc32(text).alias("text_crc32"),
-            _leading_bytes("lang").alias("lang"),
-            _leading_bytes("source").alias("source"),
-        ),
-        "shard-rows",
+    rows = docs.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.col("lang").cast("string").alias("lang"),
+        F.col("source").cast("string").alias("source"),
     )
+    for name in ("lang", "source"):
+        rows = rows.join(_places(docs, name), name, "left").withColumn(name, F.coalesce("place", F.lit(-1))).drop("place")
+    rows = stored(rows, "shard-rows")
     steps, dimensions = 1 << BITS, ("lang", "source", "size")
     cuts = [k / steps for k in range(1, steps)]
     total, *bounds = rows.agg(F.count("*"), *(F.percentile_approx(d, cuts, 1000) for d in dimensions)).first()

@@ -64,6 +64,14 @@ def test_shards_are_whole_even_and_gapless(spark):
     assert hilbert_shards(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_sources_with_a_long_common_prefix_are_told_apart(spark):
+    rows = [(i, "same text", "en", f"https://example.org/{i % 8}", 9, "", "", 0) for i in range(160)]
+    cells = defaultdict(set)
+    for r in hilbert_shards(frame(spark, rows)).collect():
+        cells[r["doc_id"] % 8].add(r["curve"])
+    assert all(len(c) == 1 for c in cells.values()) and len(set.union(*cells.values())) == 8
+
+
 def test_curve_visits_neighbours():
     for bits, dimensions in ((3, 2), (4, 3)):
         cells = np.argsort(hilbert_order(bits, dimensions))
