@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cadence.llm.decontamination import contaminated_words
 from cadence.llm.lines import without_repeated_lines
+from cadence.llm.ngram_join import ngram_duplicates
 from cadence.llm.packing import packed_sequences
 from cadence.llm.passages import without_repeated_passages
 from cadence.llm.quality import judged
@@ -86,6 +87,11 @@ def near_duplicate_documents(spark: SparkSession, source_root: str) -> DataFrame
     return near_duplicates(table(spark, source_root, "documents"), shingle=4, distance=4)
 
 
+def similar_documents(spark: SparkSession, source_root: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word sequences."""
+    return ngram_duplicates(table(spark, source_root, "documents"), length=4, percent=85)
+
+
 def document_toxicity(spark: SparkSession, source_root: str) -> DataFrame:
     """Toxicity score of each document; a fixed quarter of the ids is held out from training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
