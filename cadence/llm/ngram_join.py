@@ -194,7 +194,8 @@ def ngram_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, block:
         "set_key", F.col("component").alias("family"), F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key")
     )
     wanted = stored(wanted, "ngram-wanted")
-    texts = keyed.join(wanted, keyed["doc_id"].eqNullSafe(wanted["first_id"]) & (keyed["text_key"] == wanted["first_key"]))
+    # The list of wanted texts grows with the corpus, so it is merged, not broadcast, at every size.
+    texts = keyed.join(wanted.hint("merge"), keyed["doc_id"].eqNullSafe(wanted["first_id"]) & (keyed["text_key"] == wanted["first_key"]))
     whole = texts.select("set_key", "text").mapInArrow(_whole_sets(length), "set_key long, grams array<long>")
     whole = whole.dropDuplicates(["set_key"]).join(wanted.select("set_key", "family"), "set_key")
     groups = _similar_sets(whole, percent, block)
