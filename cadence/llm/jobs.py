@@ -23,6 +23,7 @@ from cadence.llm.sharding import hilbert_shards
 from cadence.llm.simhash import near_duplicates
 from cadence.llm.token_counts import token_counts
 from cadence.llm.toxicity import toxicity_scores
+from cadence.llm.whitening import whitened_components
 
 
 def table(spark: SparkSession, source_root: str, name: str) -> DataFrame:
@@ -92,6 +93,11 @@ def similar_documents(spark: SparkSession, source_root: str) -> DataFrame:
     return ngram_duplicates(table(spark, source_root, "documents"), length=4, percent=85)
 
 
+def whitened_embeddings(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every embedding along the four strongest components of all, each of unit variance."""
+    return whitened_components(table(spark, source_root, "embeddings"), components=4, steps=256)
+
+
 def document_toxicity(spark: SparkSession, source_root: str) -> DataFrame:
     """Toxicity score of each document; a fixed quarter of the ids is held out from training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
