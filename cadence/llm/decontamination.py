@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.tables import documents_of, stored, text_key, with_document
+from cadence.llm.tables import documents_of, numbered, stored, text_key, with_document
 from cadence.llm.words import sequence_hashes, slices, spaced, word_hashes, words_left
 
 #: Keeps a-z, digits and all non-ASCII letters; capitals become small, the rest separates words.
@@ -157,7 +157,7 @@ def contaminated_words(docs: DataFrame, items: DataFrame, window: int = 10) -> D
     scanned = stored(
         keyed.mapInArrow(
             _document_hits(_token_filter(prefixes), sizes, window),
-            f"doc_id {doc_kind}, text_key int, n_words long, "
+            f"doc_id {doc_kind}, text_key long, n_words long, "
             "hits array<struct<token: long, at: int, before: int, context: string>>",
         ),
         "benchmark-hits",
@@ -188,3 +188,14 @@ def contaminated_words(docs: DataFrame, items: DataFrame, window: int = 10) -> D
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
     )
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that hold no passage of a benchmark item.
+
+    Every row is judged by its own text, also where ids are missing or shared. NULL and empty texts
+    stay; an empty benchmark removes nothing.
+    """
+    rows = numbered(docs, "decontamination-rows")
+    found = contaminated_words(rows.select(F.col("number").alias("doc_id"), "row.text"), benchmark).where("n_hit > 0")
+    return rows.join(found.select(F.col("doc_id").alias("number")), "number", "left_anti").select("row.*")

@@ -1,38 +1,46 @@
 """Remove lines that repeat or nearly repeat other lines anywhere in the corpus.
 
-Each distinct line gets a MinHash signature of its character shingles. Bands of the signature
-bring similar lines together, the exact Jaccard similarity of each candidate pair is checked on
-the texts, and a distributed union-find joins the similar lines into components. One line of each
-component stays: the first by document id and place.
+Each distinct line gets a MinHash signature of its character shingles. Bands of the signature bring
+similar lines of about equal size together, their exact Jaccard similarity is checked on the texts,
+and a distributed union-find joins the similar lines into components. One line of each component
+stays: the first by document id and place.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.llm.components import components
+from cadence.llm.similar_sets import similar_groups
 from cadence.llm.tables import documents_of, stored, text_key, with_document
-from cadence.llm.words import mix, slices
+from cadence.llm.words import mix
 
 #: Short enough that a line of 60 characters with one of them changed is still similar.
 SHINGLE = 5
 #: Bands of four: a pair of similarity 0.8 meets in some band with a chance of 99.5 %.
 BANDS, ROWS = 10, 4
-#: Bits of the filter of candidate lines that goes to every task; its size is fixed.
+#: Bits of the filter of wanted lines that goes to every task. When it fills up, texts that nobody
+#: asked for pass too, at worst each line once; the result stays the same.
 FILTER_BITS = 24
+#: Bytes of text that a task looks at together.
+SLICE_BYTES = 1 << 20
 
 
-def line_bands(lines: list[str]) -> np.ndarray:
-    """Band hashes of each line; every line has at least SHINGLE characters.
+def _text_slices(batch: pa.RecordBatch):
+    """Parts of a batch with about SLICE_BYTES of text each, so only that much is unpacked at once."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+    cuts = np.flatnonzero(np.diff(sizes // SLICE_BYTES, prepend=0)) + 1
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+        if a < b:
+            yield batch.slice(a, b - a)
 
-    One hash per shingle: its low half picks a slot of the signature, the smallest high half
-    in a slot is kept, and slots left empty borrow from the next full one.
-    """
-    slots = BANDS * ROWS
+
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(line number, hash) of every run of SHINGLE characters; every line has at least that many."""
     points = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4")
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
     total = len(points) - SHINGLE + 1
@@ -40,13 +48,22 @@ def line_bands(lines: list[str]) -> np.ndarray:
     for k in range(SHINGLE):
         hashes *= np.uint64(0x9E3779B97F4A7C15)
         hashes += points[k : k + total]
-    hashes = mix(hashes)
-    owner = np.repeat(np.arange(len(lines), dtype=np.uint64), sizes)[:total]
     inside = np.repeat(np.cumsum(sizes), sizes)[:total] - np.arange(total) >= SHINGLE
-    hashes, owner = hashes[inside], owner[inside]
-    slot = owner * np.uint64(slots) + (((hashes & np.uint64(0xFFFFFFFF)) * np.uint64(slots)) >> np.uint64(32))
+    return np.repeat(np.arange(len(lines)), sizes)[:total][inside], mix(hashes[inside])
+
+
+def line_bands(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Number of distinct shingles and band hashes of each line; every line has at least SHINGLE characters.
+
+    One hash per shingle: its low half picks a slot of the signature, the smallest high half
+    in a slot is kept, and slots left empty borrow from the next full one.
+    """
+    slots = BANDS * ROWS
+    owner, hashes = shingle_hashes(lines)
+    slot = owner.astype(np.uint64) * np.uint64(slots) + (((hashes & np.uint64(0xFFFFFFFF)) * np.uint64(slots)) >> np.uint64(32))
     keys = np.sort((slot << np.uint64(32)) | (hashes >> np.uint64(32)))
     slot = (keys >> np.uint64(32)).astype(np.int64)
+    sizes = np.bincount(slot[np.append(True, keys[1:] != keys[:-1])] // slots, minlength=len(lines))
     first = np.append(True, slot[1:] != slot[:-1])
     table = np.zeros(len(lines) * slots, np.uint64)
     table[slot[first]] = (keys[first] & np.uint64(0xFFFFFFFF)) + np.uint64(1)
@@ -60,7 +77,7 @@ def line_bands(lines: list[str]) -> np.ndarray:
     bands = np.zeros((len(lines), BANDS), np.uint64)
     for r in range(ROWS):
         bands = mix(bands + table[:, r::ROWS])
-    return mix(bands + np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
+    return sizes, mix(bands + np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
 
 
 def _line_hash(line: str) -> int:
@@ -70,14 +87,13 @@ def _line_hash(line: str) -> int:
 
 
 def _line_places(batches):
-    """Every line with a word: its document, place and hash, and its bands once in a batch."""
-    for batch in batches:
-        texts = batch.column("text").to_pylist()
+    """Every line with a word: its document, place and hash, and its size and bands once in a batch."""
+    for whole in batches:
         seen: set[int] = set()
-        for a, b in slices([t or "" for t in texts]):
+        for batch in _text_slices(whole):
             rows, places, hashes, news, at = [], [], [], [], []
-            for i in range(a, b):
-                for place, line in enumerate((texts[i] or "").split("\n")):
+            for i, text in enumerate(batch.column("text").to_pylist()):
+                for place, line in enumerate((text or "").split("\n")):
                     if line and not line.isspace():
                         value = _line_hash(line)
                         if value not in seen:
@@ -88,9 +104,11 @@ def _line_places(batches):
                         rows.append(i)
                         places.append(place)
                         hashes.append(value)
-            offsets = np.zeros(len(rows) + 1, np.int32)
+            offsets, sizes = np.zeros(len(rows) + 1, np.int32), np.zeros(len(rows), np.int32)
             offsets[np.array(at, np.int64) + 1] = BANDS
-            bands = line_bands(news).view(np.int64).reshape(-1) if news else np.empty(0, np.int64)
+            bands = np.empty(0, np.int64)
+            if news:
+                sizes[at], bands = line_bands(news)
             take = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -98,131 +116,105 @@ def _line_places(batches):
                     batch.column("text_key").take(take),
                     pa.array(places, pa.int32()),
                     pa.array(hashes, pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(np.cumsum(offsets, dtype=np.int32)), pa.array(bands)),
+                    pa.array(sizes),
+                    pa.ListArray.from_arrays(pa.array(np.cumsum(offsets, dtype=np.int32)), pa.array(bands.view(np.int64).reshape(-1))),
                 ],
-                ["doc_id", "text_key", "place", "line", "bands"],
+                ["doc_id", "text_key", "place", "line", "size", "bands"],
             )
 
 
-def _neighbours(batches):
-    """Each line of a band with the band's first line and with the one before it.
+def _band_families(percent: int):
+    """The lines that meet in a band: (family, line, size).
 
-    Rows arrive sorted by band, so a band of any size passes through without being held. Bands of
-    a single line have no rows.
+    Rows arrive sorted by band and size. A line much larger than the one before it can't be similar
+    to any earlier one, so a new family starts there. A family of any size passes without being held.
     """
-    band = head = last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        bands, lines = (batch.column(i).to_numpy() for i in range(2))
-        starts = np.append(True, bands[1:] != bands[:-1])
-        before = np.append(lines[:1], lines[:-1])
-        if bands[0] == band:
-            starts[0], before[0] = False, last
-        first = np.maximum.accumulate(np.where(starts, np.arange(len(lines)), -1))
-        heads = np.where(first >= 0, lines[first], 0 if head is None else head)
-        band, head, last = bands[-1], heads[-1], lines[-1]
-        found = ~starts & (lines != before)
-        if found.any():
-            yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (bands, lines, heads, before)], ["band", "line", "head", "before"])
-
-
-def _line_texts(bits: np.ndarray):
-    """Texts of the lines that pass the filter, once in a batch."""
 
     def run(batches):
+        held = None  # the last row, whose follower isn't known yet: band, size, line, family, linked to the row before
         for batch in batches:
-            found: dict[int, str] = {}
-            for text in batch.column("text").to_pylist():
-                for line in (text or "").split("\n"):
-                    if len(line) >= SHINGLE:
-                        value = _line_hash(line)
-                        if int(bits[(value & ((1 << FILTER_BITS) - 1)) >> 6]) >> (value & 63) & 1:
-                            found[value] = line
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.string())], ["line", "text"])
+            if not batch.num_rows:
+                continue
+            band, size, line = (batch.column(c).to_numpy() for c in ("band", "size", "line"))
+            if held:
+                band, size, line = (np.append(np.array([h], x.dtype), x) for h, x in zip(held, (band, size, line)))
+            again = np.append(False, (band[1:] == band[:-1]) & (line[1:] == line[:-1]))
+            band, size, line = band[~again], size[~again], line[~again]
+            linked = np.append(False, (band[1:] == band[:-1]) & (100 * size[:-1].astype(np.int64) >= percent * size[1:].astype(np.int64)))
+            starts = np.maximum.accumulate(np.where(linked, 0, np.arange(len(band))))
+            family = mix((band[starts] ^ line[starts]).view(np.uint64) + np.uint64(1)).view(np.int64)
+            if held:
+                linked[0] = held[4]
+                family[starts == 0] = held[3]
+            meets = linked | np.append(linked[1:], False)
+            yield pa.RecordBatch.from_arrays([pa.array(x[:-1][meets[:-1]]) for x in (family, line, size)], ["family", "line", "size"])
+            held = (band[-1], size[-1], line[-1], family[-1], linked[-1])
+        if held and held[4]:
+            yield pa.RecordBatch.from_arrays([pa.array([held[k]]) for k in (3, 2, 1)], ["family", "line", "size"])
 
     return run
 
 
-def jaccard(a: str, b: str) -> float:
-    """Similarity of the sets of character shingles of two lines."""
-    one, two = ({t[i : i + SHINGLE] for i in range(max(1, len(t) - SHINGLE + 1))} for t in (a, b))
-    return len(one & two) / len(one | two)
-
+def _wanted_texts(bits: np.ndarray):
+    """(set_key, value) of the lines whose hash and document pass the filter."""
 
-def _similar(least: float):
     def run(batches):
-        for batch in batches:
-            texts = zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist())
-            yield batch.filter(pa.array([jaccard(a, b) >= least for a, b in texts], pa.bool_())).select(["a", "b"])
+        for whole in batches:
+            for batch in _text_slices(whole):
+                found: dict[int, str] = {}
+                for text, key in zip(batch.column("text").to_pylist(), batch.column("text_key").to_pylist()):
+                    for line in (text or "").split("\n"):
+                        if len(line) >= SHINGLE:
+                            value = _line_hash(line)
+                            place = (value ^ key) & ((1 << FILTER_BITS) - 1)
+                            if int(bits[place >> 6]) >> (place & 63) & 1:
+                                found[value] = line
+                yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.string())], ["set_key", "value"])
 
     return run
 
 
-def _hash_filter(lines: DataFrame) -> np.ndarray:
-    """A bit for each line hash's low bits."""
-    words = lines.select(
-        F.expr(f"shiftright(line & {(1 << FILTER_BITS) - 1}, 6)").alias("w"), F.expr("shiftleft(1L, cast(line & 63 as int))").alias("b")
-    )
+def _filter(keys: DataFrame) -> np.ndarray:
+    """A bit for the low bits of each key."""
+    place = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
+    words = keys.select(F.shiftright(place, 6).alias("w"), F.expr("shiftleft(1L, cast(key & 63 as int))").alias("b"))
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     for w, b in words.groupBy("w").agg(F.bit_or("b")).collect():
         bits[w] = np.uint64(b & 0xFFFFFFFFFFFFFFFF)
     return bits
 
 
-def _similar_pairs(keyed: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
-    """The candidate pairs (a, b) whose texts are similar enough."""
-    candidates = stored(candidates.distinct(), "line-candidates")
-    wanted = candidates.select(F.col("a").alias("line")).union(candidates.select("b"))
-    texts = stored(
-        keyed.select("text").mapInArrow(_line_texts(_hash_filter(wanted)), "line long, text string").groupBy("line").agg(F.first("text").alias("text")),
-        "line-texts",
-    )
-    pairs = candidates.join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b"
-    )
-    return stored(pairs.mapInArrow(_similar(similarity), "a long, b long"), "line-links")
-
-
-def _apart(bands: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share a band but no component, where the band has more than one pair."""
-    members = bands.select("band", "line").union(bands.where("before = head").select("band", "head"))
-    placed = members.join(groups, members["line"] == groups["node"], "left").select("band", "line", F.coalesce("component", "line").alias("component"))
-    placed = stored(placed, "line-bands-placed")
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    split = stored(placed.join(mixed.where("low < high and n > 2").select("band"), "band"), "line-bands-split")
-    other = split.select("band", F.col("line").alias("b"), F.col("component").alias("other"))
-    return split.join(other, "band").where("component < other").select(F.greatest("line", "b").alias("a"), F.least("line", "b").alias("b"))
+def line_sets(column: pa.Array) -> list[np.ndarray]:
+    """The distinct shingle hashes of each line."""
+    lines = column.to_pylist()
+    if not lines:
+        return []
+    owner, hashes = shingle_hashes(lines)
+    return [np.unique(part) for part in np.split(hashes, np.flatnonzero(np.diff(owner)) + 1)]
 
 
-def line_groups(keyed: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Components (node, component) of the lines that share a band and are similar.
+def line_groups(keyed: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """Components (node, component) of the lines that share a band and are similar."""
+    banded = lines.select(F.explode("bands").alias("band"), "size", "line").repartition("band").sortWithinPartitions("band", "size", "line")
+    members = stored(banded.mapInArrow(_band_families(percent), "family long, line long, size int"), "line-families")
+    # Near copies meet in most bands: families with the same members are compared once.
+    own = Window.partitionBy("family")
+    same = F.xxhash64(F.count("*").over(own), F.min("line").over(own), F.max("line").over(own), F.bit_xor(F.xxhash64("line")).over(own))
+    members = stored(members.select(same.alias("family"), F.col("line").alias("set_key"), "size").distinct(), "line-members")
 
-    Most lines are linked by a look at two others of each band, in an order that differs from band
-    to band. Lines of a band that are still in different components are then all compared; pairs
-    inside a component can't change the result.
-    """
-    bands = stored(
-        lines.select(F.explode("bands").alias("band"), "line")
-        .repartition("band")
-        .sortWithinPartitions("band", F.xxhash64("band", "line"), "line")
-        .mapInArrow(_neighbours, "band long, line long, head long, before long"),
-        "line-bands",
-    )
-    near = F.explode(F.array("head", "before")).alias("other")
-    near = bands.select("line", near).select(F.greatest("line", "other").alias("a"), F.least("line", "other").alias("b"))
-    links = _similar_pairs(keyed, near, similarity)
-    groups = components(links)
-    more = _similar_pairs(keyed, _apart(bands, groups), similarity)
-    return groups if more.isEmpty() else components(links.union(more))
+    wanted = members.select("set_key").distinct()
+    first = lines.join(wanted, lines["line"] == wanted["set_key"]).groupBy("line").agg(F.min("text_key").alias("text_key"))
+    bits = _filter(first.select(F.col("line").bitwiseXOR(F.col("text_key")).alias("key")))
+    texts = keyed.select("text", "text_key").mapInArrow(_wanted_texts(bits), "set_key long, value string").dropDuplicates(["set_key"])
+    return similar_groups(members, stored(texts, "line-texts"), line_sets, percent)
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Places of the lines to remove from each document: (doc_id, text_key, places from 0)."""
     keyed = documents_of(docs).withColumn("text_key", text_key())
     kind = keyed.schema["doc_id"].dataType.simpleString()
-    lines = stored(keyed.mapInArrow(_line_places, f"doc_id {kind}, text_key int, place int, line long, bands array<long>"), "lines")
-    groups = line_groups(keyed, lines, similarity)
+    lines = stored(keyed.mapInArrow(_line_places, f"doc_id {kind}, text_key long, place int, line long, size int, bands array<long>"), "lines")
+    groups = line_groups(keyed, lines, round(100 * similarity))
 
     placed = stored(
         lines.join(groups, lines["line"] == groups["node"], "left").select(

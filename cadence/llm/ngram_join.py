@@ -16,13 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.llm.components import components
-from cadence.llm.prefix_tree import similar_links
-from cadence.llm.tables import documents_of, stored
+from cadence.llm.similar_sets import BLOCK_MEMBERS, similar_groups
+from cadence.llm.tables import documents_of, stored, text_key
 from cadence.llm.words import sequence_hashes, slices, spaced, word_hashes
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-#: N-grams in one block of sets; a task holds two blocks at a time.
-BLOCK_NGRAMS = 2_000_000
 
 
 def least_common(size: int, percent: int) -> int:
@@ -89,7 +87,7 @@ def _whole_sets(length: int):
     def run(batches):
         for batch in batches:
             sets = list(ngram_sets(batch.column("text").cast(pa.binary()).to_pylist(), length))
-            yield pa.RecordBatch.from_arrays([batch.column("set_key"), _lists(sets)], ["set_key", "grams"])
+            yield pa.RecordBatch.from_arrays([batch.column("set_key"), _lists(sets)], ["set_key", "value"])
 
     return run
 
@@ -106,69 +104,11 @@ def _may_meet(sets: DataFrame) -> DataFrame:
     return components(rare.select("set_key", F.min("set_key").over(Window.partitionBy("gram")).alias("first")))
 
 
-def _links(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the similar sets of each (family, unit)."""
-
-    def run(batches):
-        held, key = [], None
-
-        def found():
-            pairs = np.array(similar_links([s for _, s in held], percent), np.int64).reshape(-1, 2)
-            keys = np.array([k for k, _ in held], np.int64)[pairs]
-            return pa.RecordBatch.from_arrays([pa.array(keys[:, 0]), pa.array(keys[:, 1])], ["a", "b"])
-
-        for batch in batches:
-            grams = batch.column("grams")
-            flat, ends = grams.flatten().to_numpy(), np.cumsum(grams.value_lengths().to_numpy())
-            for i, unit in enumerate(zip(batch.column("family").to_pylist(), batch.column("unit").to_pylist())):
-                if unit != key:
-                    if len(held) > 1:
-                        yield found()
-                    held, key = [], unit
-                held.append((batch.column("set_key")[i].as_py(), flat[ends[i - 1] if i else 0 : ends[i]]))
-        if len(held) > 1:
-            yield found()
-
-    units = members.select("family", "unit", "set_key", "grams").repartition("family", "unit").sortWithinPartitions("family", "unit")
-    return stored(units.mapInArrow(run, "a long, b long"), "ngram-links")
-
-
-def _similar_sets(sets: DataFrame, percent: int, block: int) -> DataFrame:
-    """Components (node, component) of the similar sets among (family, set_key, grams).
-
-    A family of any size is dealt out in blocks. Every block meets the first one, which joins near
-    copies of one text across all blocks. Sets that aren't in the family's largest group after that
-    get blocks of their own, which meet all others; so each pair still apart is looked at.
-    """
-    size = F.size("grams").cast("long")
-    blocks = sets.groupBy("family").agg(F.ceil(F.sum(size) / block).alias("blocks"))
-    dealt = sets.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("set_key"), F.greatest("blocks", F.lit(1))))
-    dealt = stored(dealt, "ngram-blocks")
-    units = F.when(F.col("block") > 0, F.array("block")).otherwise(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    links = _links(dealt.withColumn("unit", F.explode(units)), percent)
-    groups = components(links)
-
-    large = dealt.where("blocks > 2")
-    if large.isEmpty():
-        return groups
-    placed = large.join(groups, large["set_key"] == groups["node"], "left").withColumn("group", F.coalesce("component", "set_key"))
-    placed = stored(placed.drop("node", "component"), "ngram-placed")
-    sizes = placed.groupBy("family", "group").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("family").agg(F.max_by("group", F.struct("n", "group")).alias("main"))
-    placed = placed.join(main, "family")
-    apart = placed.where("group != main")
-    extra = apart.groupBy("family").agg(F.ceil(F.sum(size) / block).alias("extra"))
-    # A unit is one block of sets that are apart together with one block of all sets.
-    apart = apart.join(extra, "family").withColumn("row", F.pmod(F.xxhash64("set_key", F.lit(1)), F.col("extra")))
-    rows = apart.select("family", "set_key", "grams", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("column"), "row")
-    columns = placed.join(extra, "family").select(
-        "family", "set_key", "grams", F.col("block").alias("column"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("extra") - 1)).alias("row")
-    )
-    pairs = rows.unionByName(columns).withColumn("unit", F.struct("row", "column")).dropDuplicates(["family", "unit", "set_key"])
-    return components(links.unionByName(_links(pairs, percent)))
+def _arrays(column: pa.ListArray) -> list[np.ndarray]:
+    return np.split(column.flatten().to_numpy(), np.cumsum(column.value_lengths().to_numpy())[:-1])
 
 
-def ngram_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, block: int = BLOCK_NGRAMS) -> DataFrame:
+def ngram_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, block: int = BLOCK_MEMBERS) -> DataFrame:
     """Every document with the size of its n-gram set and the smallest doc_id of its group.
 
     Documents are linked when the Jaccard similarity of their sets of ``length``-word n-grams is at
@@ -180,25 +120,24 @@ def ngram_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, block:
 
     Returns (doc_id, n_shingles, component_id).
     """
-    keyed = documents_of(docs).withColumn("text_key", F.xxhash64("text"))
+    keyed = documents_of(docs).withColumn("text_key", text_key())
     kind = keyed.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, text_key long, n_shingles long, prefix long, set_key long, sample array<long>"
     sets = stored(keyed.mapInArrow(_listed(length, percent), schema), "ngram-sets")
 
     # One document stands for all with the same set.
     first = F.min(F.struct("doc_id", "text_key")).alias("first")
-    distinct = sets.where("set_key IS NOT NULL").groupBy("set_key").agg(first, F.min("doc_id").alias("lowest_id"))
+    distinct = sets.where("set_key IS NOT NULL").groupBy("set_key").agg(first, F.min("doc_id").alias("lowest_id"), F.first("n_shingles").alias("size"))
     distinct = stored(distinct, "ngram-distinct")
     families = _may_meet(sets.where("set_key IS NOT NULL"))
     wanted = families.join(distinct, families["node"] == distinct["set_key"]).select(
-        "set_key", F.col("component").alias("family"), F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key")
+        "set_key", F.col("component").alias("family"), "size", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key")
     )
     wanted = stored(wanted, "ngram-wanted")
     # The list of wanted texts grows with the corpus, so it is merged, not broadcast, at every size.
     texts = keyed.join(wanted.hint("merge"), keyed["doc_id"].eqNullSafe(wanted["first_id"]) & (keyed["text_key"] == wanted["first_key"]))
-    whole = texts.select("set_key", "text").mapInArrow(_whole_sets(length), "set_key long, grams array<long>")
-    whole = whole.dropDuplicates(["set_key"]).join(wanted.select("set_key", "family"), "set_key")
-    groups = _similar_sets(whole, percent, block)
+    whole = texts.select("set_key", "text").mapInArrow(_whole_sets(length), "set_key long, value array<long>").dropDuplicates(["set_key"])
+    groups = similar_groups(wanted.select("family", "set_key", "size"), stored(whole, "ngram-whole-sets"), _arrays, percent, block)
 
     placed = distinct.join(groups, distinct["set_key"] == groups["node"], "left").select(
         "set_key", "lowest_id", F.coalesce("component", "set_key").alias("component")

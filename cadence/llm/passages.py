@@ -300,10 +300,10 @@ def without_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     keyed = documents_of(docs).withColumn("text_key", text_key())
     kind = keyed.schema["doc_id"].dataType.simpleString()
     runs = (
-        keyed.mapInArrow(_anchored_windows(window, crowded_anchors(keyed, window)), f"anchor long, doc_id {kind}, text_key int, first int, n int, codes binary")
+        keyed.mapInArrow(_anchored_windows(window, crowded_anchors(keyed, window)), f"anchor long, doc_id {kind}, text_key long, first int, n int, codes binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(_recurring_runs, f"doc_id {kind}, text_key int, first int, n int")
+        .mapInArrow(_recurring_runs, f"doc_id {kind}, text_key long, first int, n int")
         .groupBy("doc_id", "text_key")
         .agg(F.collect_list(F.struct("first", "n")).alias("runs"))
     )

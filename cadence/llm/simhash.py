@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.components import components
-from cadence.llm.tables import documents_of, stored
+from cadence.llm.tables import documents_of, numbered, stored
 from cadence.llm.words import spaced
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -144,3 +144,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     return prints.join(lookup, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """One row of each group of ``near_duplicates``: the one with the smallest id, a NULL id coming last.
+
+    Repeated rows and rows that share an id are told apart, so exactly one row stays. An empty table
+    stays empty.
+    """
+    rows = numbered(docs, "simhash-rows")
+    key = F.struct(F.col("row.doc_id").isNull().alias("missing"), "row.doc_id", F.xxhash64("row.text").alias("text_hash"), "number")
+    groups = near_duplicates(rows.select(key.alias("doc_id"), "row.text"), shingle, distance)
+    first = groups.where("doc_id <=> component_id").select("doc_id.number")
+    return rows.join(first, "number", "left_semi").select("row.*")

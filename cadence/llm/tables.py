@@ -27,7 +27,7 @@ def documents_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def text_key(text: str | Column = "text") -> Column:
     """Tells apart rows that share a document id but not a text."""
-    return F.hash(text)
+    return F.xxhash64(text)
 
 
 def with_document(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -35,3 +35,8 @@ def with_document(left: DataFrame, right: DataFrame) -> DataFrame:
     right = right.withColumnsRenamed({"doc_id": "right_id", "text_key": "right_key"})
     on = left["doc_id"].eqNullSafe(right["right_id"]) & (left["text_key"] == right["right_key"])
     return left.join(right, on, "left").drop("right_id", "right_key")
+
+
+def numbered(docs: DataFrame, purpose: str) -> DataFrame:
+    """Whole rows as (row, number), stored so that the numbers stay the same: ids may be missing or shared."""
+    return stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), purpose)

@@ -11,9 +11,8 @@ import pytest
 import xxhash
 
 from cadence.llm.components import components
-from cadence.llm.lines import SHINGLE, jaccard, without_repeated_lines
-from cadence.llm.simhash import block_masks, close_links, near_duplicates
-from corpus_pipeline import near_duplicate_removal
+from cadence.llm.lines import SHINGLE, line_bands, without_repeated_lines
+from cadence.llm.simhash import block_masks, close_links, near_duplicates, without_near_duplicates
 from rows import SCHEMA, frame, made_documents
 
 
@@ -60,7 +59,7 @@ def test_one_row_of_each_group_stays(spark):
     one, two, three, four = (" ".join(str(r.random()) for _ in range(30)) for _ in range(4))
     pairs = [(1, one), (1, one), (2, one), (1, two), (3, two), (None, three), (None, three), (None, four), (4, four), (None, one)]
     docs = frame(spark, [(i, t, *made_documents()[0][2:]) for i, t in pairs])
-    found = near_duplicate_removal(spark, docs, "")
+    found = without_near_duplicates(docs)
     assert found.columns == docs.columns
     assert sorted((x["text"], x["doc_id"]) for x in found.collect()) == sorted([(one, 1), (two, 1), (three, None), (four, 4)])
 
@@ -109,6 +108,12 @@ def test_components_across_many_tasks(spark):
     assert sorted(map(tuple, found)) == [(i, 0) for i in range(1001)] + [(i, 5000) for i in range(5000, 6000)] + [(8000, 8000), (8001, 8000)]
 
 
+def jaccard(a: str, b: str) -> float:
+    """Similarity of the sets of character shingles of two lines."""
+    one, two = ({t[i : i + SHINGLE] for i in range(max(1, len(t) - SHINGLE + 1))} for t in (a, b))
+    return len(one & two) / len(one | two)
+
+
 def test_repeated_lines_match_brute_force(spark):
     """One line of each component of similar lines stays; the rest of every text is untouched."""
     r = random.Random(6)
@@ -163,6 +168,29 @@ def test_variants_of_one_template_leave_one_line(spark):
     assert sorted(x["doc_id"] for x in found) == [0, 1000, 2000]
 
 
+def test_many_lines_alike_but_under_the_threshold(spark):
+    """3,000 lines share half their text. None is similar to another, and no pair of them may cost a comparison of texts."""
+    r = random.Random(8)
+    common = "".join(r.choice("abcdefghij ") for _ in range(60)).strip()
+    rows = [(i, common + "".join(r.choice("klmnopqrst") for _ in range(40)), *made_documents()[0][2:]) for i in range(3000)]
+    found = without_repeated_lines(frame(spark, rows))
+    assert found.where("text = ''").count() == 0
+
+
+def test_similar_lines_share_a_band():
+    """At least 99 % of the pairs of similarity 0.8 to 0.87 meet."""
+    r = random.Random(10)
+    pairs = []
+    while len(pairs) < 1500:
+        line = "".join(r.choice("abcdefghijklmnop ") for _ in range(r.randrange(30, 300)))
+        at = r.randrange(len(line) - 1)
+        other = line[:at] + "#" * r.randrange(1, max(2, len(line) // 12)) + line[at + 1 :]
+        if 0.8 <= jaccard(line, other) < 0.87:
+            pairs.append((line, other))
+    one, two = (line_bands([p[k] for p in pairs])[1] for k in (0, 1))
+    assert (one == two).any(axis=1).mean() >= 0.99
+
+
 @pytest.mark.parametrize("job", [near_duplicates, without_repeated_lines])
 def test_odd_and_empty_tables(spark, job):
     rows = made_documents(8, 5) + [(None, "null id", *made_documents()[0][2:]), (None, None, *made_documents()[0][2:])]
