@@ -8,14 +8,13 @@ back, so a failure costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cadence.llm.decontamination import contaminated_words
+from cadence.llm.decontamination import without_contaminated
 from cadence.llm.jobs import table, tokenizer_file
 from cadence.llm.lines import without_repeated_lines
 from cadence.llm.packing import packed_sequences
 from cadence.llm.quality import good_documents
-from cadence.llm.simhash import near_duplicates
+from cadence.llm.simhash import without_near_duplicates
 from cadence.llm.tables import stored
 
 
@@ -30,21 +29,13 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group: the one with the smallest id, a NULL id coming last.
-
-    Ids may be missing or shared, so every row gets a number, stored to stay the same in both uses.
-    """
-    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered-documents")
-    key = F.struct(F.col("row.doc_id").isNull().alias("missing"), "row.doc_id", F.xxhash64("row.text").alias("text_hash"), "number")
-    groups = near_duplicates(rows.select(key.alias("doc_id"), "row.text"), shingle=4, distance=4)
-    first = groups.where("doc_id <=> component_id").select("doc_id.number")
-    return rows.join(first, "number", "left_semi").select("row.*")
+    """Keep one row of each group of documents with close SimHash fingerprints."""
+    return without_near_duplicates(docs, shingle=4, distance=4)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item."""
-    found = contaminated_words(docs, table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
+    return without_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
