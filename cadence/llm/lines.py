@@ -23,6 +23,11 @@ from cadence.llm.words import mix
 SHINGLE = 5
 #: Bands of four: a pair of similarity 0.8 meets in some band with a chance of 99.5 %.
 BANDS, ROWS = 10, 4
+#: One bit of each signature slot goes along with a line. Lines of similarity 0.8 differ in 4 of these 40
+#: bits on average, and in more than this many once in 100,000 pairs.
+BITS_APART = 13
+#: Families of up to this many lines are thinned out by these bits.
+THINNED = 2000
 #: Bits of the filter of wanted lines that goes to every task. When it fills up, texts that nobody
 #: asked for pass too, at worst each line once; the result stays the same.
 FILTER_BITS = 24
@@ -53,7 +58,9 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def line_bands(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Number of distinct shingles and band hashes of each line; every line has at least SHINGLE characters.
+    """Sketch and band hashes of each line; every line has at least SHINGLE characters.
+
+    The sketch is the number of distinct shingles above one bit for each slot of the signature.
 
     One hash per shingle: its low half picks a slot of the signature, the smallest high half
     in a slot is kept, and slots left empty borrow from the next full one.
@@ -74,10 +81,12 @@ def line_bands(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
             break
         lent = np.roll(table, -1, axis=1)
         table[empty] = np.where(lent > 0, lent + (np.uint64(1) << np.uint64(33)), 0)[empty]
+    bits = (mix(table) & np.uint64(1)) << np.arange(slots, dtype=np.uint64)
+    sketches = np.minimum(sizes, (1 << 63 - slots) - 1) << slots | bits.sum(axis=1).astype(np.int64)
     bands = np.zeros((len(lines), BANDS), np.uint64)
     for r in range(ROWS):
         bands = mix(bands + table[:, r::ROWS])
-    return sizes, mix(bands + np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
+    return sketches, mix(bands + np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
 
 
 def _line_hash(line: str) -> int:
@@ -87,7 +96,7 @@ def _line_hash(line: str) -> int:
 
 
 def _line_places(batches):
-    """Every line with a word: its document, place and hash, and its size and bands once in a batch."""
+    """Every line with a word: its document, place and hash, and its sketch and bands once in a batch."""
     for whole in batches:
         seen: set[int] = set()
         for batch in _text_slices(whole):
@@ -104,11 +113,11 @@ def _line_places(batches):
                         rows.append(i)
                         places.append(place)
                         hashes.append(value)
-            offsets, sizes = np.zeros(len(rows) + 1, np.int32), np.zeros(len(rows), np.int32)
+            offsets, sketches = np.zeros(len(rows) + 1, np.int32), np.zeros(len(rows), np.int64)
             offsets[np.array(at, np.int64) + 1] = BANDS
             bands = np.empty(0, np.int64)
             if news:
-                sizes[at], bands = line_bands(news)
+                sketches[at], bands = line_bands(news)
             take = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -116,45 +125,90 @@ def _line_places(batches):
                     batch.column("text_key").take(take),
                     pa.array(places, pa.int32()),
                     pa.array(hashes, pa.int64()),
-                    pa.array(sizes),
+                    pa.array(sketches),
                     pa.ListArray.from_arrays(pa.array(np.cumsum(offsets, dtype=np.int32)), pa.array(bands.view(np.int64).reshape(-1))),
                 ],
-                ["doc_id", "text_key", "place", "line", "size", "bands"],
+                ["doc_id", "text_key", "place", "line", "sketch", "bands"],
             )
 
 
 def _band_families(percent: int):
-    """The lines that meet in a band: (family, line, size).
+    """The lines that may be similar to another one of their band: (family, line, size).
 
     Rows arrive sorted by band and size. A line much larger than the one before it can't be similar
     to any earlier one, so a new family starts there. A family of any size passes without being held.
     """
 
-    def run(batches):
-        held = None  # the last row, whose follower isn't known yet: band, size, line, family, linked to the row before
+    def families(batches):
+        held = None  # the last row, whose follower isn't known yet: band, sketch, line, family, linked to the row before
         for batch in batches:
             if not batch.num_rows:
                 continue
-            band, size, line = (batch.column(c).to_numpy() for c in ("band", "size", "line"))
+            band, sketch, line = (batch.column(c).to_numpy() for c in ("band", "sketch", "line"))
             if held:
-                band, size, line = (np.append(np.array([h], x.dtype), x) for h, x in zip(held, (band, size, line)))
+                band, sketch, line = (np.append(h, x) for h, x in zip(held, (band, sketch, line)))
             again = np.append(False, (band[1:] == band[:-1]) & (line[1:] == line[:-1]))
-            band, size, line = band[~again], size[~again], line[~again]
-            linked = np.append(False, (band[1:] == band[:-1]) & (100 * size[:-1].astype(np.int64) >= percent * size[1:].astype(np.int64)))
+            band, sketch, line = band[~again], sketch[~again], line[~again]
+            size = sketch >> BANDS * ROWS
+            linked = np.append(False, (band[1:] == band[:-1]) & (100 * size[:-1] >= percent * size[1:]))
             starts = np.maximum.accumulate(np.where(linked, 0, np.arange(len(band))))
-            family = mix((band[starts] ^ line[starts]).view(np.uint64) + np.uint64(1)).view(np.int64)
+            family = mix((band[starts] ^ line[starts]).view(np.uint64)).view(np.int64)
             if held:
                 linked[0] = held[4]
                 family[starts == 0] = held[3]
-            meets = linked | np.append(linked[1:], False)
-            yield pa.RecordBatch.from_arrays([pa.array(x[:-1][meets[:-1]]) for x in (family, line, size)], ["family", "line", "size"])
-            held = (band[-1], size[-1], line[-1], family[-1], linked[-1])
+            meets = (linked | np.append(linked[1:], False))[:-1]
+            yield family[:-1][meets], line[:-1][meets], sketch[:-1][meets]
+            held = (band[-1], sketch[-1], line[-1], family[-1], linked[-1])
         if held and held[4]:
-            yield pa.RecordBatch.from_arrays([pa.array([held[k]]) for k in (3, 2, 1)], ["family", "line", "size"])
+            yield tuple(np.array([held[k]]) for k in (3, 2, 1))
+
+    def run(batches):
+        for family, line, sketch in _thinned(families(batches)):
+            columns = [pa.array(family), pa.array(line), pa.array((sketch >> BANDS * ROWS).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["family", "line", "size"])
 
     return run
 
 
+def _thinned(parts):
+    """Leave out lines whose signature bits are far from those of all others in their family.
+
+    Families arrive one after another. Very large ones pass as they are.
+    """
+    held, crowded = (np.empty(0, np.int64),) * 3, None
+    for part in parts:
+        family, line, sketch = rows = tuple(map(np.append, held, part))
+        if not len(family):
+            continue
+        cuts = np.flatnonzero(np.append(True, family[1:] != family[:-1]))
+        last = int(cuts[-1])
+        if len(family) - last > THINNED or family[last] == crowded:
+            crowded, end = family[last], len(family)
+        else:
+            end = last  # the family may go on
+        held = tuple(x[end:] for x in rows)
+        keep = _near_another(family[:end], sketch[:end], cuts[cuts < end], crowded)
+        yield tuple(x[:end][keep] for x in rows)
+    yield tuple(x[_near_another(held[0], held[2], np.zeros(min(1, len(held[0])), np.int64), crowded)] for x in held)
+
+
+def _near_another(family: np.ndarray, sketch: np.ndarray, cuts: np.ndarray, crowded: int | None) -> np.ndarray:
+    """Whether each row's signature bits are close to those of another row of its family."""
+    bits, keep = sketch & ((1 << BANDS * ROWS) - 1), family == crowded
+    reach = 4
+    for d in range(1, reach + 1):
+        near = (family[d:] == family[:-d]) & (np.bitwise_count(bits[d:] ^ bits[:-d]) <= BITS_APART)
+        keep[d:] |= near
+        keep[:-d] |= near
+    ends = np.append(cuts[1:], len(family))
+    for a, b in zip(*(x[ends - cuts > reach + 1].tolist() for x in (cuts, ends))):
+        if not keep[a:b].all():
+            apart = np.bitwise_count(bits[a:b, None] ^ bits[None, a:b])
+            np.fill_diagonal(apart, 64)
+            keep[a:b] = (apart <= BITS_APART).any(axis=1)
+    return keep
+
+
 def _wanted_texts(bits: np.ndarray):
     """(set_key, value) of the lines whose hash and document pass the filter."""
 
@@ -195,7 +249,7 @@ def line_sets(column: pa.Array) -> list[np.ndarray]:
 
 def line_groups(keyed: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """Components (node, component) of the lines that share a band and are similar."""
-    banded = lines.select(F.explode("bands").alias("band"), "size", "line").repartition("band").sortWithinPartitions("band", "size", "line")
+    banded = lines.select(F.explode("bands").alias("band"), "sketch", "line").repartition("band").sortWithinPartitions("band", "sketch", "line")
     members = stored(banded.mapInArrow(_band_families(percent), "family long, line long, size int"), "line-families")
     # Near copies meet in most bands: families with the same members are compared once.
     own = Window.partitionBy("family")
@@ -213,7 +267,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Places of the lines to remove from each document: (doc_id, text_key, places from 0)."""
     keyed = documents_of(docs).withColumn("text_key", text_key())
     kind = keyed.schema["doc_id"].dataType.simpleString()
-    lines = stored(keyed.mapInArrow(_line_places, f"doc_id {kind}, text_key long, place int, line long, size int, bands array<long>"), "lines")
+    lines = stored(keyed.mapInArrow(_line_places, f"doc_id {kind}, text_key long, place int, line long, sketch long, bands array<long>"), "lines")
     groups = line_groups(keyed, lines, round(100 * similarity))
 
     placed = stored(
