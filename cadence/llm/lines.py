@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.llm.prefix_tree import similar_links
 from cadence.llm.similar_sets import similar_groups
 from cadence.llm.tables import documents_of, stored, text_key, with_document
 from cadence.llm.words import mix
@@ -247,6 +248,21 @@ def line_sets(column: pa.Array) -> list[np.ndarray]:
     return [np.unique(part) for part in np.split(hashes, np.flatnonzero(np.diff(owner)) + 1)]
 
 
+def line_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect the similar lines. The many small families take one matrix product each."""
+    if len(sets) > 64:
+        return similar_links(sets, percent)
+    sizes = np.array([len(s) for s in sets])
+    members = np.concatenate(sets)
+    order = np.argsort(members)
+    column = np.empty(len(members), np.int64)
+    column[order] = np.cumsum(np.append(0, members[order][1:] != members[order][:-1]))
+    table = np.zeros((len(sets), len(members)), np.float32)
+    table[np.repeat(np.arange(len(sets)), sizes), column] = 1
+    similar = (100 + percent) * (table @ table.T) >= percent * (sizes[:, None] + sizes)
+    return np.argwhere(np.triu(similar, 1)).tolist()
+
+
 def line_groups(keyed: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """Components (node, component) of the lines that share a band and are similar."""
     banded = lines.select(F.explode("bands").alias("band"), "sketch", "line").repartition("band").sortWithinPartitions("band", "sketch", "line")
@@ -260,7 +276,7 @@ def line_groups(keyed: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     first = lines.join(wanted, lines["line"] == wanted["set_key"]).groupBy("line").agg(F.min("text_key").alias("text_key"))
     bits = _filter(first.select(F.col("line").bitwiseXOR(F.col("text_key")).alias("key")))
     texts = keyed.select("text", "text_key").mapInArrow(_wanted_texts(bits), "set_key long, value string").dropDuplicates(["set_key"])
-    return similar_groups(members, stored(texts, "line-texts"), line_sets, percent)
+    return similar_groups(members, stored(texts, "line-texts"), line_sets, percent, links_of=line_links)
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -81,10 +81,6 @@ def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     A set that was reached leaves the search, and the tree is built anew whenever half of its sets
     have left, so groups of near copies cost little more than one query for each member.
     """
-    if len(sets) == 2:  # most families; a tree wouldn't pay
-        members = np.sort(np.concatenate(sets))
-        common = np.count_nonzero(members[1:] == members[:-1])
-        return [(0, 1)] if (100 + percent) * common >= percent * len(members) else []
     numbers, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(numbers), np.int64)
     rank[np.lexsort((numbers, -counts))] = np.arange(len(numbers))  # common members first: near copies share long paths

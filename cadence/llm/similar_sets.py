@@ -17,14 +17,18 @@ from cadence.llm.tables import stored
 BLOCK_MEMBERS = 2_000_000
 
 
-def _links(units: DataFrame, values: DataFrame, sets_of: Callable[[pa.Array], list[np.ndarray]], percent: int) -> DataFrame:
+SetsOf = Callable[[pa.Array], list[np.ndarray]]
+LinksOf = Callable[[list[np.ndarray], int], list[tuple[int, int]]]
+
+
+def _links(units: DataFrame, values: DataFrame, sets_of: SetsOf, percent: int, links_of: LinksOf) -> DataFrame:
     """Links (a, b) between the similar sets of each (family, unit)."""
 
     def run(batches):
         held, key = [], None
 
         def found():
-            pairs = np.array(similar_links([s for _, s in held], percent), np.int64).reshape(-1, 2)
+            pairs = np.array(links_of([s for _, s in held], percent), np.int64).reshape(-1, 2)
             keys = np.array([k for k, _ in held], np.int64)[pairs]
             return pa.RecordBatch.from_arrays([pa.array(keys[:, 0]), pa.array(keys[:, 1])], ["a", "b"])
 
@@ -45,12 +49,13 @@ def _links(units: DataFrame, values: DataFrame, sets_of: Callable[[pa.Array], li
 
 
 def similar_groups(
-    members: DataFrame, values: DataFrame, sets_of: Callable[[pa.Array], list[np.ndarray]], percent: int, block: int = BLOCK_MEMBERS
+    members: DataFrame, values: DataFrame, sets_of: SetsOf, percent: int, block: int = BLOCK_MEMBERS, links_of: LinksOf = similar_links
 ) -> DataFrame:
     """Components (node, component) of the sets whose Jaccard similarity is at least ``percent`` / 100.
 
     members: (family, set_key, size); only sets of one family are compared, and a set may be in
     several. values: (set_key, value), from which ``sets_of`` makes arrays of distinct numbers.
+    ``links_of`` finds links that connect the similar ones of some sets.
 
     A family of any size is dealt out in blocks. Every block meets the first one, which joins near
     copies of one set across all blocks. Sets that aren't in the family's largest group after that
@@ -60,7 +65,7 @@ def similar_groups(
     dealt = stored(members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks")), "set-blocks")
     zero = F.lit(0).cast("long")
     units = F.when(F.col("block") > 0, F.array("block")).otherwise(F.sequence(zero, F.col("blocks") - 1))
-    links = _links(dealt.withColumn("unit", F.explode(units)), values, sets_of, percent)
+    links = _links(dealt.withColumn("unit", F.explode(units)), values, sets_of, percent, links_of)
     groups = components(links)
 
     large = dealt.where("blocks > 2")
@@ -80,4 +85,4 @@ def similar_groups(
         "family", "set_key", F.col("block").alias("column"), F.explode(F.sequence(zero, F.col("extra") - 1)).alias("row")
     )
     pairs = rows.unionByName(columns).distinct().withColumn("unit", F.xxhash64("row", "column"))
-    return components(links.unionByName(_links(pairs, values, sets_of, percent)))
+    return components(links.unionByName(_links(pairs, values, sets_of, percent, links_of)))

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 from cadence.llm.components import components
-from cadence.llm.lines import SHINGLE, line_bands, without_repeated_lines
+from cadence.llm.lines import SHINGLE, line_bands, line_links, without_repeated_lines
 from cadence.llm.simhash import block_masks, close_links, near_duplicates, without_near_duplicates
 from rows import SCHEMA, frame, made_documents
 
@@ -177,6 +177,15 @@ def test_many_lines_alike_but_under_the_threshold(spark):
     assert found.where("text = ''").count() == 0
 
 
+def test_small_families_are_compared_whole():
+    r = random.Random(11)
+    for _ in range(200):
+        stem = r.sample(range(200), 40)
+        sets = [np.array(sorted({*r.sample(stem, r.randrange(30, 41)), *r.sample(range(200), 3)})) for _ in range(r.randrange(2, 12))]
+        pairs = [[i, j] for i, j in combinations(range(len(sets)), 2) if 100 * len({*sets[i]} & {*sets[j]}) >= 80 * len({*sets[i]} | {*sets[j]})]
+        assert line_links(sets, 80) == pairs
+
+
 def test_similar_lines_share_a_band():
     """At least 99 % of the pairs of similarity 0.8 to 0.87 meet."""
     r = random.Random(10)
