@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.streaming import jobs as streaming
-from cadence.plans import analytics, approximate, audience, audits, loading, marketing, marts, profiling, quality, staging
+from cadence.plans import analytics, approximate, audience, audits, facts, loading, marketing, marts, profiling, quality, staging
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -96,6 +96,10 @@ JOBS: dict[str, Job] = {
     "streams_hourly_platform_stream": streaming.streams_hourly_platform_stream,
     "engagements_without_prior_stream_stream": streaming.engagements_without_prior_stream_stream,
     "stream_events_dedup_stream": streaming.stream_events_dedup_stream,
+    # play facts
+    "play_facts_build": facts.play_facts_build,
+    "engagement_play_attribution": facts.engagement_play_attribution,
+    "concurrent_plays_audit": facts.concurrent_plays_audit,
     # marts
     "growth_quality_mart": marts.growth_quality_mart,
     # audience

@@ -16,6 +16,7 @@ from cadence.operators.checks import (
     accepted_values_violations,
     not_null_violations,
     predicate_violations,
+    raise_on_failure,
     relationship_violations,
     run_suite,
     unique_violations,

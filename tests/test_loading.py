@@ -6,10 +6,15 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
+from cadence.operators.checks import DataTestFailure
 from cadence.plans.catalog import JOBS
-from cadence.plans.loading import load_seed_tables, merge_batches
-from cadence.sources import Sources
-from cadence.sources.sinks import upsert_by_key
+from cadence.plans.loading import fold_report, load_seed_tables, merge_batches
+from cadence.plans.quality import require_passing_suite
+from cadence.sources import SOURCE_SCHEMAS, Sources
+from cadence.sources.seeds import SEED_CSV_OPTIONS, seed_texts
+from cadence.sources.sinks import append_changes, current_rows, fold_changes, stored_changes, upsert_by_key
 from cadence.session import new_work_dir
 
 # Made up for the test: a hand-written artists seed with quotes, commas, a line
@@ -139,3 +144,52 @@ def test_a_table_the_library_did_not_store_is_never_replaced(spark):
     with pytest.raises(ValueError):
         replace_table(spark.range(1), "not_ours_check", "default")
     assert spark.catalog.tableExists("default.not_ours_check")
+
+
+def test_texts_that_look_like_the_null_marker_survive(spark, tmp_path):
+    names = ["\\N", "\\\\N", "\\n", "N", "\\N ", None, ""]
+    rows = spark.createDataFrame([(f"A{i}", n, None, None, None) for i, n in enumerate(names)], SOURCE_SCHEMAS["artists"])
+    kept = {"quoteAll": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    seed_texts(rows).write.options(**SEED_CSV_OPTIONS, **kept).csv(f"{tmp_path}/artists")
+    loaded = load_seed_tables(spark, str(tmp_path), ["artists"])["artists"]
+    assert [r["artist_name"] for r in loaded.orderBy("artist_id").collect()] == names
+
+
+def log_rows(spark, log_root):
+    return sorted((tuple(r) for r in current_rows(spark, log_root, "k").collect()), key=str)
+
+
+def test_folded_log_reads_the_same_and_takes_later_batches(spark):
+    log_root = new_work_dir(spark, "fold-test")
+    batches = [ROWS[:3], ROWS[3:6], ROWS[6:]]
+    for n, rows in enumerate(batches[:2]):
+        append_changes(spark, spark.createDataFrame(rows, SCHEMA), log_root, "k", "_order", n)
+    before = log_rows(spark, log_root)
+
+    # A fold that breaks off leaves files without the marker of a finished write.
+    os.makedirs(f"{log_root.removeprefix('file:')}/base=1/attempt=abroken")
+    spark.createDataFrame([("wrong", 0)], "k string, v int").write.mode("append").parquet(f"{log_root}/base=1/attempt=abroken")
+    os.remove(f"{log_root.removeprefix('file:')}/base=1/attempt=abroken/_SUCCESS")
+    assert log_rows(spark, log_root) == before and stored_changes(spark, log_root).count() > len(before)
+
+    assert fold_changes(spark, log_root, "k") and not fold_changes(spark, log_root, "k")
+    assert log_rows(spark, log_root) == before and stored_changes(spark, log_root).count() == len(before)
+    assert not append_changes(spark, spark.createDataFrame(batches[0], SCHEMA), log_root, "k", "_order", 0)
+    assert log_rows(spark, log_root) == before
+    append_changes(spark, spark.createDataFrame(batches[2], SCHEMA), log_root, "k", "_order", 2)
+    assert list(map(str, log_rows(spark, log_root))) == brute_force_merge(ROWS)
+    assert fold_report(spark, log_root, "k").collect() == [(5, 5, 5, 0)]
+
+
+def test_suite_signals_failure_only_when_a_test_fails(spark, tmp_path):
+    """The tables are made up for the test: one clean set, and the same with an unknown status."""
+    def write(folder, status):
+        spark.createDataFrame([("A1", "Name", "Pop", dt.date(2020, 1, 1), status)], SOURCE_SCHEMAS["artists"]).write.parquet(f"{folder}/artists.parquet")
+        spark.createDataFrame([("T1", "A1", "Song", 1000, dt.date(2020, 1, 1))], SOURCE_SCHEMAS["tracks"]).write.parquet(f"{folder}/tracks.parquet")
+
+    write(tmp_path / "good", "active")
+    write(tmp_path / "bad", "paused")
+    assert require_passing_suite(spark, str(tmp_path / "good"), str(tmp_path / "report1")).count() == 17
+    with pytest.raises(DataTestFailure, match="artist_status"):
+        require_passing_suite(spark, str(tmp_path / "bad"), str(tmp_path / "report2"))
+    assert spark.read.parquet(str(tmp_path / "report2")).where("NOT passed").count() == 1
