@@ -69,18 +69,19 @@ def largest(rows: DataFrame, column: str, k: int) -> DataFrame:
     return rows.where((F.col(column) > value) | ((F.col(column) == value) & (F.col("row") <= -last)))
 
 
-def resampled(docs: DataFrame, target_ids: DataFrame, share: float = 0.25, seed: int = 42) -> DataFrame:
+def resampled(docs: DataFrame, target_ids: DataFrame, share: float = 0.25, seed: int = 42, most_targets: int = 20_000) -> DataFrame:
     """Draw a ``share`` of the documents, in proportion to how much likelier the target makes them.
 
-    target_ids has the doc_id of the target texts. The draw depends on seed and doc_id alone, so
+    target_ids has the doc_id of the target texts, of which at most ``most_targets``, picked by a hash
+    of their id, train the target's model; all documents count for the other one. The draw depends on seed and doc_id alone, so
     it can be repeated. A NULL or empty text has weight one; repeated rows are drawn together, and
     one may be cut off at the end. Without target texts every weight is equal.
 
     Returns (doc_id, log_weight, noisy_weight) of the drawn documents, likeliest first.
     """
     source = documents_of(docs)
-    targets = target_ids.select(F.col("doc_id").alias("target_id")).distinct()
-    marked = source.join(targets, source["doc_id"] == targets["target_id"], "left").select("text", F.col("target_id").isNotNull().alias("target"))
+    targets = target_ids.select(F.col("doc_id").alias("target_id")).distinct().orderBy(F.xxhash64("target_id"), "target_id").limit(most_targets)
+    marked = source.join(F.broadcast(targets), source["doc_id"] == targets["target_id"], "left").select("text", F.col("target_id").isNotNull().alias("target"))
     counts = marked.mapInArrow(_bucket_counts, "bucket long, raw long, target long").groupBy("bucket").agg(F.sum("raw"), F.sum("target"))
     raw, target = np.ones(BUCKETS), np.ones(BUCKETS)
     for bucket, n, m in counts.collect():

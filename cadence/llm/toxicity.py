@@ -68,9 +68,9 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     """Similarity of each word to each landmark, from 0 to about 1."""
     owner, slot, weight = subsequences(landmarks)
     used, column = np.unique(slot, return_inverse=True)
-    table = np.zeros((len(used), len(landmarks)), np.float32)
+    table = np.zeros((len(used), len(landmarks)))
     np.add.at(table, (column, owner), weight)
-    result = np.zeros((len(words), len(landmarks)), np.float32)
+    result = np.zeros((len(words), len(landmarks)))
     for a in range(0, len(words), 5000):
         owner, slot, weight = subsequences(words[a : a + 5000])
         at = np.minimum(np.searchsorted(used, slot), len(used) - 1)
@@ -79,7 +79,7 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
         for b in range(0, len(hit), 20_000):
             part = hit[b : b + 20_000]
             starts = np.flatnonzero(np.append(True, np.diff(owner[part]) > 0))
-            result[a + owner[part][starts]] += np.add.reduceat(table[at[part]] * weight[part, None].astype(np.float32), starts)
+            result[a + owner[part][starts]] += np.add.reduceat(table[at[part]] * weight[part, None], starts)
     return result
 
 
@@ -96,7 +96,7 @@ def _fit_linear(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float,
         else:
             chance = 1 / (1 + np.exp(np.clip(margin, -30, 30)))
             slope, curve = -weight * y * chance, weight * chance * (1 - chance)
-        step = np.linalg.solve((x * curve[:, None].astype(x.dtype)).T @ x + np.diag(penalty), x.T @ slope + penalty * beta)
+        step = np.linalg.solve((x * curve[:, None]).T @ x + np.diag(penalty), x.T @ slope + penalty * beta)
         beta = beta - step
         if np.abs(step).max() < 1e-3 * np.abs(beta).max():
             break
@@ -126,11 +126,10 @@ class ToxicityModel:
         for a in range(0, len(new), 5000):
             part = new[a : a + 5000]
             plain = [INSERTED.sub("", w) or w for w in part]  # "st*up*id" is read as both forms
-            scores = []
-            for form in (part, plain):
-                owner, slot, weight = subsequences(form)
-                scores.append(np.bincount(owner, self.weights[slot] * weight, len(form)))
-            self.known.update(zip(part, np.maximum(*scores).tolist()))
+            forms = list({*part, *plain})
+            owner, slot, weight = subsequences(forms)
+            scores = dict(zip(forms, np.bincount(owner, self.weights[slot] * weight, len(forms)).tolist()))
+            self.known.update((w, max(scores[w], scores[p])) for w, p in zip(part, plain))
 
     def evidence(self, texts: list[str]) -> np.ndarray:
         """Highest and second highest sentence score of each text, not below zero."""
@@ -147,7 +146,8 @@ class ToxicityModel:
 
 
 def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
-    """Train on labelled texts. With one kind of label only, every text gets its share."""
+    """Train on labelled texts, in any order. With one kind of label only, every text gets its share."""
+    texts, labels = zip(*sorted(zip(texts, labels))) if texts else ((), ())
     y = np.where(np.array(labels, np.int64) == 1, 1.0, -1.0)
     if len(set(y.tolist())) < 2:
         return ToxicityModel(np.zeros(1 << TABLE_BITS), np.array([0.0, 0.0, 4.0 if len(y) and y[0] > 0 else -4.0]))
@@ -168,11 +168,11 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     values, vectors = np.linalg.eigh(kernel(landmarks, landmarks))
     good = values > 1e-3 * values.max()
     root = vectors[:, good] / np.sqrt(values[good])
-    x = np.zeros((len(rows), root.shape[1]), np.float32)
+    x = np.zeros((len(rows), root.shape[1]))
     for a in range(0, len(rows), 5000):
         part = rows[a : a + 5000]
         local = {w: k for k, w in enumerate({w for words in part for w in words})}
-        by_word = kernel(list(local), landmarks) @ root.astype(np.float32)
+        by_word = kernel(list(local), landmarks) @ root
         for k, words in enumerate(part, a):
             x[k] = by_word[[local[w] for w in words]].sum(axis=0)
 
@@ -194,13 +194,17 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
 
 
 def sampled_labels(docs: DataFrame, labels: DataFrame, per_label: int) -> list[tuple[str, int]]:
-    """At most ``per_label`` labelled texts of each label, picked by a hash of their id."""
-    rows = documents_of(docs).join(labels.where("toxic IN (0, 1)").select("doc_id", "toxic"), "doc_id").where("text IS NOT NULL")
-    picked = [
-        rows.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(per_label).select("text", "toxic")
-        for label in (1, 0)
-    ]
-    return [tuple(r) for r in picked[0].union(picked[1]).collect()]
+    """At most ``per_label`` labelled texts of each label, picked by a hash of their id.
+
+    The ids are picked first, so no other text leaves its task.
+    """
+    known = docs.where("text IS NOT NULL").select("doc_id")
+    rows = labels.where("toxic IN (0, 1)").select("doc_id", "toxic").join(known, "doc_id", "left_semi").distinct()
+    picked = [rows.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for label in (1, 0)]
+    # Ids may be shared, so the bound holds for the texts as well.
+    texts = docs.where("text IS NOT NULL").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+    found = [texts.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(per_label).select("text", "toxic") for label in (1, 0)]
+    return [tuple(r) for part in found for r in part.collect()]
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column | None = None, per_label: int = 1000) -> DataFrame:

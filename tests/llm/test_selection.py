@@ -97,6 +97,14 @@ def test_inserted_characters_keep_an_insult_close():
     assert min(plain, marked, gapped) > 0.5 > clean
 
 
+def test_scores_do_not_depend_on_the_order_of_training_rows(spark, sf001):
+    docs = {r["doc_id"]: r["text"] for r in table(spark, sf001, "documents").select("doc_id", "text").collect()}
+    rows = [(docs[r["doc_id"]], r["toxic"]) for r in table(spark, sf001, "labels").where("toxic IN (0, 1)").collect() if docs.get(r["doc_id"])][:120]
+    one, two = (fit(*map(list, zip(*order))) for order in (rows, rows[::-1]))
+    texts = [t for t in docs.values() if t][:50]
+    assert one.scores(texts).tolist() == two.scores(texts).tolist()
+
+
 def test_toxicity_without_labels_or_rows(spark):
     docs = frame(spark, made_documents(n=5))
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")
