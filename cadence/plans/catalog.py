@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.streaming import jobs as streaming
-from cadence.plans import analytics, approximate, audience, audits, facts, loading, marketing, marts, profiling, quality, staging
+from cadence.plans import analytics, approximate, audience, audits, facts, loading, marketing, marts, profiling, quality, reach, staging
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -100,6 +100,9 @@ JOBS: dict[str, Job] = {
     "play_facts_build": facts.play_facts_build,
     "engagement_play_attribution": facts.engagement_play_attribution,
     "concurrent_plays_audit": facts.concurrent_plays_audit,
+    "artist_audience_overlap": reach.artist_audience_overlap,
+    "release_debut_performance": reach.release_debut_performance,
+    "channel_fan_cost": reach.channel_fan_cost,
     # marts
     "growth_quality_mart": marts.growth_quality_mart,
     # audience

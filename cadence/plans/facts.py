@@ -77,16 +77,16 @@ def engagement_play_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     plays = plays.groupBy(*keys, F.col("stream_timestamp").alias("moment")).agg(F.min(normalise_category("stream_source")).alias("source"))
     plays = plays.select(*keys, "moment", F.struct(F.col("moment").alias("play_timestamp"), F.col("source").alias("play_source")).alias("play"))
 
-    matchable = complete & F.col("event_timestamp").isNotNull()
-    actions = src.engagement_events.select(*keys, F.col("event_timestamp").alias("moment"), F.struct("engagement_id", "event_type").alias("action"))
-    events = actions.where("moment IS NOT NULL").where(complete).unionByName(plays, allowMissingColumns=True)
-    so_far = Window.partitionBy(*keys).orderBy("moment")  # rows of the same moment count as well
+    # Engagements that lack a key match nothing; a spread key keeps them from piling up in one task.
+    spread = F.when(~complete, F.xxhash64("engagement_id", "event_timestamp", "event_type")).otherwise(0).alias("spread")
+    action = F.struct("engagement_id", "event_type").alias("action")
+    actions = src.engagement_events.select(*keys, F.col("event_timestamp").alias("moment"), spread, action)
+    events = actions.unionByName(plays.withColumn("spread", F.lit(0).cast("bigint")), allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys, "spread").orderBy("moment")  # rows of the same moment count as well
     credited = events.withColumn("play", F.last("play", ignorenulls=True).over(so_far)).where("action IS NOT NULL")
-    rest = src.engagement_events.where(~matchable)
-    columns = ["engagement_id", *keys, "event_timestamp", "event_type"]
     credited = credited.select("action.engagement_id", *keys, F.col("moment").alias("event_timestamp"), "action.event_type", "play.*")
     seconds = F.expr("timestampdiff(SECOND, play_timestamp, event_timestamp)").cast("bigint")
-    return credited.unionByName(rest.select(*columns), allowMissingColumns=True).withColumn("seconds_since_play", seconds)
+    return credited.withColumn("seconds_since_play", seconds)
 
 
 def concurrent_plays_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,12 +98,12 @@ def concurrent_plays_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     plays = Sources(spark, sf_dir).stream_events
     plays = plays.where(F.col("stream_timestamp").isNotNull() & (F.col("ms_played") >= 1000) & ~is_missing("listener_id"))
     start = F.unix_micros(F.col("stream_timestamp").cast("timestamp")).alias("start")
-    times = ["listener_id", "start", "ms_played"]
+    # Without an id, only exact repeats are the same play.
+    own = F.when(is_missing("stream_id"), F.struct(*[c for c in RAW if c != "listener_id"])).otherwise(None).alias("own")
     longest = F.max(F.struct("ms_played", (-F.col("start")).alias("before"))).alias("best")
-    named = plays.where(~is_missing("stream_id")).select("stream_id", "listener_id", start, "ms_played").groupBy("listener_id", "stream_id").agg(longest)
-    named = named.select("listener_id", (-F.col("best.before")).alias("start"), "best.ms_played")
-    unnamed = plays.where(is_missing("stream_id")).distinct().select("listener_id", start, "ms_played")
-    runs = named.unionByName(unnamed).select(*times[:2], (F.col("start") + F.floor(F.col("ms_played") / 1000) * 1_000_000).alias("end"))
+    runs = plays.select("listener_id", "stream_id", own, start, "ms_played").groupBy("listener_id", "stream_id", "own").agg(longest)
+    runs = runs.select("listener_id", (-F.col("best.before")).alias("start"), F.floor(F.col("best.ms_played") / 1000).alias("seconds"))
+    runs = runs.select("listener_id", "start", (F.col("start") + F.col("seconds") * 1_000_000).alias("end"))
 
     by_start = Window.partitionBy("listener_id").orderBy("start", "end")
     running = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1)) > F.col("start")
