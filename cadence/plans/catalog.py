@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.streaming import jobs as streaming
-from cadence.plans import analytics, approximate, audience, audits, facts, loading, marketing, marts, profiling, quality, reach, staging
+from cadence.streaming import sessions
+from cadence.plans import analytics, approximate, audience, audits, facts, loading, marketing, marts, profiling, quality, reach, returning, staging
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -96,6 +97,7 @@ JOBS: dict[str, Job] = {
     "streams_hourly_platform_stream": streaming.streams_hourly_platform_stream,
     "engagements_without_prior_stream_stream": streaming.engagements_without_prior_stream_stream,
     "stream_events_dedup_stream": streaming.stream_events_dedup_stream,
+    "listening_sessions_stream": sessions.listening_sessions_stream,
     # play facts
     "play_facts_build": facts.play_facts_build,
     "engagement_play_attribution": facts.engagement_play_attribution,
@@ -111,4 +113,6 @@ JOBS: dict[str, Job] = {
     "artist_engagement_monthly": audience.artist_engagement_monthly,
     "track_skip_rate": audience.track_skip_rate,
     "listener_reactivation": audience.listener_reactivation,
+    "artist_growth_drivers": audience.artist_growth_drivers,
+    "new_listener_return_model": returning.new_listener_return_model,
 }
