@@ -9,7 +9,9 @@ cut where the tokenizer cuts them, so the table is built once per distinct word.
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import regex
@@ -129,19 +131,26 @@ class PrefixCounter:
             total += counts[-1]
         return found
 
+    def measure(self, text: str, limit: int) -> tuple[int, int]:
+        """Tokens of the whole text, and characters of its longest prefix that has at most ``limit``."""
+        if SPACES.search(text) or any(mark in text for mark in self.special):
+            total = self.count(text)
+            if total <= limit:
+                return total, len(text)
+            return total, max(i for i, n in enumerate(self.prefixes(text)) if n <= limit)
+        first, *rest = text.split(" ")
+        upto = list(accumulate(map(self.after_space.__getitem__, rest), initial=self._split_count(first)))
+        if upto[-1] <= limit:
+            return upto[-1], len(text)
+        # The budget ends within the first word that goes beyond it.
+        k = bisect_right(upto, limit)
+        before, word = (upto[k - 1], " " + rest[k - 1]) if k else (0, first)
+        at = len(first) + sum(len(w) + 1 for w in rest[: k - 1]) if k else 0
+        return upto[-1], at + max(i for i, n in enumerate(self.prefixes(word)) if before + n <= limit)
+
     def fitting(self, text: str, limit: int) -> int:
         """Characters of the longest prefix that has at most ``limit`` tokens."""
-        if SPACES.search(text) or any(mark in text for mark in self.special):
-            counts = self.prefixes(text)
-            return max(i for i, n in enumerate(counts) if n <= limit)
-        total = at = 0
-        for k, word in enumerate(text.split(" ")):
-            word = " " * bool(k) + word
-            size = self._split_count(word)
-            if total + size > limit:
-                return at + max(i for i, n in enumerate(self.prefixes(word)) if total + n <= limit)
-            total, at = total + size, at + len(word)
-        return at
+        return self.measure(text, limit)[1]
 
 
 @lru_cache(maxsize=1)
@@ -167,10 +176,8 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 512, prefixes: bo
         counter = prefix_counter(tokenizer)
         for batch in batches:
             texts = [t.as_py() or "" for t in batch.column("text")]
-            totals = [counter.count(t) for t in texts]
-            fits = [len(t) if n <= limit else counter.fitting(t, limit) for t, n in zip(texts, totals)]
-            columns = [[len(t.encode()) for t in texts], totals, fits]
-            arrays = [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns)]
+            found = [(len(t.encode()), *counter.measure(t, limit)) for t in texts]
+            arrays = [batch.column("doc_id"), *(pa.array([row[k] for row in found], pa.int64()) for k in range(3))]
             names = ["doc_id", "n_bytes", "n_tokens", "fit_chars"]
             if prefixes:
                 arrays.append(pa.array(map(counter.prefixes, texts), pa.list_(pa.int32())))
