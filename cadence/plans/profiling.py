@@ -143,27 +143,42 @@ def streams_orphan_tracks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return orphan_key_count(src.stream_events, "track_id", src.tracks, "track_id", "missing_track_ids")
 
 
-def _plays_with_track_rows(src: Sources) -> DataFrame:
-    """Pairs (play, tracks row) with exactly equal raw track_id (inner join, fan-out kept)."""
+def _with_track_rows(rows_: DataFrame, src: Sources) -> DataFrame:
+    """Pairs (row, tracks row) with exactly equal raw track_id (inner join, fan-out kept)."""
     tracks = src.tracks.where(F.col("track_id").isNotNull()).select("track_id", "duration_ms", "release_date")
-    return src.stream_events.join(tracks, "track_id", "inner")
+    return rows_.join(tracks, "track_id", "inner")
+
+
+def _events_before_release() -> F.Column:
+    """How many of the events counted per track and day came before the track's release."""
+    early = F.when(F.col("day") < F.col("release_date"), F.col("events")).otherwise(0)
+    return F.coalesce(F.sum(early), F.lit(0)).cast("bigint")
 
 
 def streams_range_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    pairs = _plays_with_track_rows(Sources(spark, sf_dir))
-    diff = F.col("ms_played") - F.col("duration_ms")
-    return pairs.agg(
-        F.min("stream_timestamp").alias("earliest_stream"),
-        F.max("stream_timestamp").alias("latest_stream"),
-        F.min("ms_played").alias("minimum_ms_played"),
-        F.max("ms_played").alias("maximum_ms_played"),
+    """Ranges over plays of known tracks. Plays are reduced to one row per track and day before the join."""
+    src = Sources(spark, sf_dir)
+    daily = src.stream_events.groupBy("track_id", F.to_date("stream_timestamp").alias("day")).agg(
+        F.min("stream_timestamp").alias("first"),
+        F.max("stream_timestamp").alias("last"),
+        F.min("ms_played").alias("shortest"),
+        F.max("ms_played").alias("longest"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    diff = F.col("longest") - F.col("duration_ms")
+    return _with_track_rows(daily, src).agg(
+        F.min("first").alias("earliest_stream"),
+        F.max("last").alias("latest_stream"),
+        F.min("shortest").alias("minimum_ms_played"),
+        F.max("longest").alias("maximum_ms_played"),
         F.max(F.when(diff > 0, diff)).alias("maximum_overage_ms"),
-        count_where(F.to_date("stream_timestamp") < F.col("release_date")).alias("streams_before_release"),
+        _events_before_release().alias("streams_before_release"),
     )
 
 
 def streams_overage_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    pairs = _plays_with_track_rows(Sources(spark, sf_dir))
+    src = Sources(spark, sf_dir)
+    pairs = _with_track_rows(src.stream_events, src)
     diff = F.col("ms_played") - F.col("duration_ms")
     positive = F.when(diff > 0, diff)
     return pairs.agg(
@@ -205,13 +220,15 @@ def engagements_orphan_tracks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def engagements_release_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Time range of engagements with known tracks, reduced to one row per track and day before the join."""
     src = Sources(spark, sf_dir)
-    tracks = src.tracks.where(F.col("track_id").isNotNull()).select("track_id", "release_date")
-    pairs = src.engagement_events.join(tracks, "track_id", "inner")
-    return pairs.agg(
-        F.min("event_timestamp").alias("min_event_date"),
-        F.max("event_timestamp").alias("max_event_date"),
-        count_where(F.to_date("event_timestamp") < F.col("release_date")).alias("events_before_release"),
+    moment = F.col("event_timestamp")
+    daily = src.engagement_events.groupBy("track_id", F.to_date(moment).alias("day"))
+    daily = daily.agg(F.min(moment).alias("first"), F.max(moment).alias("last"), F.count(F.lit(1)).alias("events"))
+    return _with_track_rows(daily, src).agg(
+        F.min("first").alias("min_event_date"),
+        F.max("last").alias("max_event_date"),
+        _events_before_release().alias("events_before_release"),
     )
 
 
