@@ -19,7 +19,7 @@ from cadence.llm.tables import stored
 EDGES_AT_ONCE = 1_000_000
 
 
-def _smallest_reached(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def smallest_reached(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Link each node of some edges to the smallest node of its component; that one has no link."""
     nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
     one, two = places[: len(a)], places[len(a) :]
@@ -40,7 +40,7 @@ def _joined(batches):
     """Replace the edges of a task by stars, a bounded number of edges at a time."""
 
     def stars(held):
-        a, b = _smallest_reached(*np.concatenate(held, axis=1))
+        a, b = smallest_reached(*np.concatenate(held, axis=1))
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     held, size = [], 0

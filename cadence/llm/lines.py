@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.llm.components import smallest_reached
 from cadence.llm.prefix_tree import similar_links
 from cadence.llm.similar_sets import similar_groups
 from cadence.llm.tables import documents_of, stored, text_key, with_document
@@ -24,11 +25,16 @@ from cadence.llm.words import mix
 SHINGLE = 5
 #: Bands of four: a pair of similarity 0.8 meets in some band with a chance of 99.5 %.
 BANDS, ROWS = 10, 4
-#: One bit of each signature slot goes along with a line. Lines of similarity 0.8 differ in 4 of these 40
-#: bits on average, and in more than this many once in 100,000 pairs.
-BITS_APART = 13
-#: Families of up to this many lines are thinned out by these bits.
-THINNED = 2000
+#: Four bits of each of this many signature slots, the mark of a slot, go along with a line.
+MARKS = 32
+#: Lines of similarity 0.8 differ in 6 marks on average, and in more than this many once in 70,000 pairs.
+MARKS_APART = 16
+#: Families of up to this many lines are divided by their marks, those up to SQUARED by looking at all pairs at once.
+DIVIDED, SQUARED = 50_000, 1000
+#: Numbers in a table of lines and their shingles.
+CELLS = 1 << 21
+#: A band is a hash above this many bits for the number of distinct shingles of the line.
+SIZE_BITS = 24
 #: Bits of the filter of wanted lines that goes to every task. When it fills up, texts that nobody
 #: asked for pass too, at worst each line once; the result stays the same.
 FILTER_BITS = 24
@@ -61,7 +67,7 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def line_bands(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Sketch and band hashes of each line; every line has at least SHINGLE characters.
 
-    The sketch is the number of distinct shingles above one bit for each slot of the signature.
+    The sketch is the number of distinct shingles and two numbers that hold the marks.
 
     One hash per shingle: its low half picks a slot of the signature, the smallest high half
     in a slot is kept, and slots left empty borrow from the next full one.
@@ -82,8 +88,9 @@ def line_bands(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
             break
         lent = np.roll(table, -1, axis=1)
         table[empty] = np.where(lent > 0, lent + (np.uint64(1) << np.uint64(33)), 0)[empty]
-    bits = (mix(table) & np.uint64(1)) << np.arange(slots, dtype=np.uint64)
-    sketches = np.minimum(sizes, (1 << 63 - slots) - 1) << slots | bits.sum(axis=1).astype(np.int64)
+    marks = (mix(table[:, :MARKS]) >> np.uint64(60)).astype(np.uint8)
+    marks = np.packbits(marks[:, None] >> np.arange(4, dtype=np.uint8)[:, None] & 1, axis=2).reshape(len(lines), -1).view(np.int64)
+    sketches = np.stack([np.minimum(sizes, (1 << SIZE_BITS) - 1), *marks.T])
     bands = np.zeros((len(lines), BANDS), np.uint64)
     for r in range(ROWS):
         bands = mix(bands + table[:, r::ROWS])
@@ -97,7 +104,7 @@ def _line_hash(line: str) -> int:
 
 
 def _line_places(batches):
-    """Every line with a word: its document, place and hash, and its sketch and bands once in a batch."""
+    """Every line with a word: its document, place and hash, and its marks and bands once in a batch."""
     for whole in batches:
         seen: set[int] = set()
         for batch in _text_slices(whole):
@@ -114,11 +121,12 @@ def _line_places(batches):
                         rows.append(i)
                         places.append(place)
                         hashes.append(value)
-            offsets, sketches = np.zeros(len(rows) + 1, np.int32), np.zeros(len(rows), np.int64)
+            offsets, sketches = np.zeros(len(rows) + 1, np.int32), np.zeros((3, len(rows)), np.int64)
             offsets[np.array(at, np.int64) + 1] = BANDS
             bands = np.empty(0, np.int64)
             if news:
-                sketches[at], bands = line_bands(news)
+                sketches[:, at], bands = line_bands(news)
+                bands = bands.view(np.int64) >> SIZE_BITS << SIZE_BITS | sketches[0, at, None]
             take = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -126,10 +134,11 @@ def _line_places(batches):
                     batch.column("text_key").take(take),
                     pa.array(places, pa.int32()),
                     pa.array(hashes, pa.int64()),
-                    pa.array(sketches),
-                    pa.ListArray.from_arrays(pa.array(np.cumsum(offsets, dtype=np.int32)), pa.array(bands.view(np.int64).reshape(-1))),
+                    pa.array(sketches[1]),
+                    pa.array(sketches[2]),
+                    pa.ListArray.from_arrays(pa.array(np.cumsum(offsets, dtype=np.int32)), pa.array(bands.reshape(-1))),
                 ],
-                ["doc_id", "text_key", "place", "line", "sketch", "bands"],
+                ["doc_id", "text_key", "place", "line", "marks", "more_marks", "bands"],
             )
 
 
@@ -141,73 +150,101 @@ def _band_families(percent: int):
     """
 
     def families(batches):
-        held = None  # the last row, whose follower isn't known yet: band, sketch, line, family, linked to the row before
+        held = None  # the last row, whose follower isn't known yet: its columns, its family, whether it is linked to the row before
         for batch in batches:
             if not batch.num_rows:
                 continue
-            band, sketch, line = (batch.column(c).to_numpy() for c in ("band", "sketch", "line"))
+            rows = np.stack([batch.column(c).to_numpy() for c in ("band", "line", "marks", "more_marks")])
             if held:
-                band, sketch, line = (np.append(h, x) for h, x in zip(held, (band, sketch, line)))
-            again = np.append(False, (band[1:] == band[:-1]) & (line[1:] == line[:-1]))
-            band, sketch, line = band[~again], sketch[~again], line[~again]
-            size = sketch >> BANDS * ROWS
+                rows = np.append(held[0], rows, axis=1)
+            again = np.append(False, (rows[:2, 1:] == rows[:2, :-1]).all(axis=0))
+            rows = rows[:, ~again]
+            band, size, line = rows[0] >> SIZE_BITS, rows[0] & ((1 << SIZE_BITS) - 1), rows[1]
             linked = np.append(False, (band[1:] == band[:-1]) & (100 * size[:-1] >= percent * size[1:]))
             starts = np.maximum.accumulate(np.where(linked, 0, np.arange(len(band))))
             family = mix((band[starts] ^ line[starts]).view(np.uint64)).view(np.int64)
             if held:
-                linked[0] = held[4]
-                family[starts == 0] = held[3]
+                linked[0] = held[2]
+                family[starts == 0] = held[1]
             meets = (linked | np.append(linked[1:], False))[:-1]
-            yield family[:-1][meets], line[:-1][meets], sketch[:-1][meets]
-            held = (band[-1], sketch[-1], line[-1], family[-1], linked[-1])
-        if held and held[4]:
-            yield tuple(np.array([held[k]]) for k in (3, 2, 1))
+            yield np.stack([family, size, *rows[1:]])[:, :-1][:, meets]
+            held = (rows[:, -1:], family[-1], linked[-1])
+        if held and held[2]:
+            yield np.stack([[held[1]], held[0][0] & ((1 << SIZE_BITS) - 1), *held[0][1:]])
 
     def run(batches):
-        for family, line, sketch in _thinned(families(batches)):
-            columns = [pa.array(family), pa.array(line), pa.array((sketch >> BANDS * ROWS).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["family", "line", "size"])
+        for family, size, line, *_ in _divided(families(batches)):
+            yield pa.RecordBatch.from_arrays([pa.array(family), pa.array(line), pa.array(size.astype(np.int32))], ["family", "line", "size"])
 
     return run
 
 
-def _thinned(parts):
-    """Leave out lines whose signature bits are far from those of all others in their family.
+def _divided(parts):
+    """Divide families into groups of lines with close marks, and leave out lines that are close to no other.
 
-    Families arrive one after another. Very large ones pass as they are.
+    Families arrive one after another, as columns of (family, size, line, marks, more marks). Very large
+    ones pass as they are.
     """
-    held, crowded = (np.empty(0, np.int64),) * 3, None
+    held, crowded = np.empty((5, 0), np.int64), None
     for part in parts:
-        family, line, sketch = rows = tuple(map(np.append, held, part))
+        rows = np.append(held, part, axis=1)
+        family = rows[0]
         if not len(family):
             continue
-        cuts = np.flatnonzero(np.append(True, family[1:] != family[:-1]))
-        last = int(cuts[-1])
-        if len(family) - last > THINNED or family[last] == crowded:
-            crowded, end = family[last], len(family)
-        else:
-            end = last  # the family may go on
-        held = tuple(x[end:] for x in rows)
-        keep = _near_another(family[:end], sketch[:end], cuts[cuts < end], crowded)
-        yield tuple(x[:end][keep] for x in rows)
-    yield tuple(x[_near_another(held[0], held[2], np.zeros(min(1, len(held[0])), np.int64), crowded)] for x in held)
+        last = int(np.flatnonzero(np.append(True, family[1:] != family[:-1]))[-1])
+        if len(family) - last > DIVIDED or family[last] == crowded:
+            crowded, last = family[last], len(family)
+        held = rows[:, last:]  # the family may go on
+        yield _close_lines(rows[:, :last], crowded)
+    yield _close_lines(held, crowded)
+
 
+def _marks_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many marks lines differ; a and b hold the marks in two rows."""
+    differ = (a[0] ^ b[0]) | (a[1] ^ b[1])
+    return np.bitwise_count((differ | differ >> MARKS) & ((1 << MARKS) - 1))
 
-def _near_another(family: np.ndarray, sketch: np.ndarray, cuts: np.ndarray, crowded: int | None) -> np.ndarray:
-    """Whether each row's signature bits are close to those of another row of its family."""
-    bits, keep = sketch & ((1 << BANDS * ROWS) - 1), family == crowded
-    reach = 4
+
+def _close_lines(rows: np.ndarray, crowded: int | None) -> np.ndarray:
+    """The rows of whole families that have close marks in their family, with a new family for each connected group."""
+    family, marks = rows[0], rows[3:]
+    reach, links = 4, []
     for d in range(1, reach + 1):
-        near = (family[d:] == family[:-d]) & (np.bitwise_count(bits[d:] ^ bits[:-d]) <= BITS_APART)
-        keep[d:] |= near
-        keep[:-d] |= near
+        near = np.flatnonzero((family[d:] == family[:-d]) & (_marks_apart(marks[:, d:], marks[:, :-d]) <= MARKS_APART))
+        links.append((near, near + d))
+    cuts = np.flatnonzero(np.append(True, family[1:] != family[:-1])) if len(family) else np.empty(0, np.int64)
     ends = np.append(cuts[1:], len(family))
-    for a, b in zip(*(x[ends - cuts > reach + 1].tolist() for x in (cuts, ends))):
-        if not keep[a:b].all():
-            apart = np.bitwise_count(bits[a:b, None] ^ bits[None, a:b])
-            np.fill_diagonal(apart, 64)
-            keep[a:b] = (apart <= BITS_APART).any(axis=1)
-    return keep
+    large = (ends - cuts > reach + 1) & (family[cuts] != crowded)
+    for a, b in zip(cuts[large].tolist(), ends[large].tolist()):
+        own = marks[:, a:b]
+        if b - a <= SQUARED:
+            one, two = np.nonzero(_marks_apart(own[:, :, None], own[:, None, :]) <= MARKS_APART)
+            later = two > one
+            links.append((a + one[later], a + two[later]))
+        else:
+            links.append(a + _tree_of_close(own))
+    nodes, roots = smallest_reached(*np.concatenate(links, axis=1))
+    first = np.arange(len(family))
+    first[nodes] = roots
+    keep = family == crowded
+    keep[nodes] = keep[roots] = True
+    group = mix((family ^ rows[2][first]).view(np.uint64)).view(np.int64)
+    return np.stack([np.where(family == crowded, family, group), *rows[1:]])[:, keep]
+
+
+def _tree_of_close(marks: np.ndarray) -> np.ndarray:
+    """Links that connect all lines with close marks. A line that was reached leaves the search."""
+    left, queue, links = np.arange(marks.shape[1]), [], [np.empty((2, 0), np.int64)]
+    while len(left):
+        if not queue:
+            queue, left = [left[0]], left[1:]
+        node = queue.pop()
+        near = _marks_apart(marks[:, node, None], marks[:, left]) <= MARKS_APART
+        if near.any():
+            found, left = left[near], left[~near]
+            links.append(np.stack([np.full(len(found), node), found]))
+            queue.extend(found.tolist())
+    return np.concatenate(links, axis=1)
 
 
 def _wanted_texts(bits: np.ndarray):
@@ -245,27 +282,46 @@ def line_sets(column: pa.Array) -> list[np.ndarray]:
     if not lines:
         return []
     owner, hashes = shingle_hashes(lines)
-    return [np.unique(part) for part in np.split(hashes, np.flatnonzero(np.diff(owner)) + 1)]
+    cuts = np.flatnonzero(np.diff(owner)) + 1
+    for part in np.split(hashes, cuts):
+        part.sort()
+    first = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))
+    return np.split(hashes[first], np.cumsum(first)[cuts - 1])
 
 
 def line_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect the similar lines. The many small families take one matrix product each."""
-    if len(sets) > 64:
+    """Links that connect the similar lines. Families that aren't very large take matrix products."""
+    if len(sets) > SQUARED:
         return similar_links(sets, percent)
+    if len(sets) == 2:
+        members = np.sort(np.concatenate(sets))
+        overlap = np.count_nonzero(members[1:] == members[:-1])
+        return [[0, 1]] if (100 + percent) * overlap >= percent * len(members) else []
     sizes = np.array([len(s) for s in sets])
-    members = np.concatenate(sets)
+    members, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(members)
-    column = np.empty(len(members), np.int64)
-    column[order] = np.cumsum(np.append(0, members[order][1:] != members[order][:-1]))
-    table = np.zeros((len(sets), len(members)), np.float32)
-    table[np.repeat(np.arange(len(sets)), sizes), column] = 1
-    similar = (100 + percent) * (table @ table.T) >= percent * (sizes[:, None] + sizes)
-    return np.argwhere(np.triu(similar, 1)).tolist()
+    members, owner = members[order], owner[order]
+    again = members[1:] == members[:-1]
+    shared = np.append(False, again) | np.append(again, False)  # a member of one set only counts in its size
+    owner, column = owner[shared], np.cumsum(np.append(True, ~again))[shared]
+    column = np.cumsum(np.append(0, column[1:] != column[:-1]))[: len(owner)]
+    overlap = np.zeros((len(sets), len(sets)), np.float32)
+    width = CELLS // len(sets)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [start, start + width])
+        table = np.zeros((len(sets), min(width, int(column[-1]) + 1 - start)), np.float32)
+        table[owner[a:b], column[a:b] - start] = 1
+        overlap += table @ table.T
+    similar = np.argwhere(np.triu((100 + percent) * overlap >= percent * (sizes[:, None] + sizes), 1))
+    if len(similar) > 10 * len(sets):
+        similar = np.stack(smallest_reached(*similar.T), axis=1)
+    return similar.tolist()
 
 
 def line_groups(keyed: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """Components (node, component) of the lines that share a band and are similar."""
-    banded = lines.select(F.explode("bands").alias("band"), "sketch", "line").repartition("band").sortWithinPartitions("band", "sketch", "line")
+    banded = lines.select(F.explode("bands").alias("band"), "line", "marks", "more_marks").repartition(F.shiftright("band", SIZE_BITS))
+    banded = banded.sortWithinPartitions("band", "line")
     members = stored(banded.mapInArrow(_band_families(percent), "family long, line long, size int"), "line-families")
     # Near copies meet in most bands: families with the same members are compared once.
     own = Window.partitionBy("family")
@@ -283,7 +339,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Places of the lines to remove from each document: (doc_id, text_key, places from 0)."""
     keyed = documents_of(docs).withColumn("text_key", text_key())
     kind = keyed.schema["doc_id"].dataType.simpleString()
-    lines = stored(keyed.mapInArrow(_line_places, f"doc_id {kind}, text_key long, place int, line long, sketch long, bands array<long>"), "lines")
+    lines = stored(keyed.mapInArrow(_line_places, f"doc_id {kind}, text_key long, place int, line long, marks long, more_marks long, bands array<long>"), "lines")
     groups = line_groups(keyed, lines, round(100 * similarity))
 
     placed = stored(

@@ -15,6 +15,8 @@ from cadence.llm.tables import stored
 
 #: Members of all sets in one block; a task holds two blocks at a time.
 BLOCK_MEMBERS = 2_000_000
+#: Links that a task gathers before it hands them on: most families have few.
+LINKS_AT_ONCE = 10_000
 
 
 SetsOf = Callable[[pa.Array], list[np.ndarray]]
@@ -25,23 +27,31 @@ def _links(units: DataFrame, values: DataFrame, sets_of: SetsOf, percent: int, l
     """Links (a, b) between the similar sets of each (family, unit)."""
 
     def run(batches):
-        held, key = [], None
+        held, key, links, waiting = [], None, [], 0
 
         def found():
             pairs = np.array(links_of([s for _, s in held], percent), np.int64).reshape(-1, 2)
-            keys = np.array([k for k, _ in held], np.int64)[pairs]
-            return pa.RecordBatch.from_arrays([pa.array(keys[:, 0]), pa.array(keys[:, 1])], ["a", "b"])
+            return np.array([k for k, _ in held], np.int64)[pairs]
+
+        def written():
+            return pa.RecordBatch.from_arrays([pa.array(column) for column in np.concatenate(links).T], ["a", "b"])
 
         for batch in batches:
             columns = (batch.column(c).to_pylist() for c in ("family", "unit", "set_key"))
             for family, unit, name, members in zip(*columns, sets_of(batch.column("value"))):
                 if (family, unit) != key:
                     if len(held) > 1:
-                        yield found()
+                        links.append(found())
+                        waiting += len(links[-1])
+                    if waiting >= LINKS_AT_ONCE:
+                        yield written()
+                        links, waiting = [], 0
                     held, key = [], (family, unit)
                 held.append((name, members))
         if len(held) > 1:
-            yield found()
+            links.append(found())
+        if links:
+            yield written()
 
     whole = units.select("family", "unit", "set_key").join(values.hint("merge"), "set_key").select("family", "unit", "set_key", "value")
     whole = whole.repartition("family", "unit").sortWithinPartitions("family", "unit")

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 from cadence.llm.components import components
-from cadence.llm.lines import SHINGLE, line_bands, line_links, without_repeated_lines
+from cadence.llm.lines import SHINGLE, _close_lines, _tree_of_close, line_bands, line_links, without_repeated_lines
 from cadence.llm.simhash import block_masks, close_links, near_duplicates, without_near_duplicates
 from rows import SCHEMA, frame, made_documents
 
@@ -205,3 +205,18 @@ def test_odd_and_empty_tables(spark, job):
     rows = made_documents(8, 5) + [(None, "null id", *made_documents()[0][2:]), (None, None, *made_documents()[0][2:])]
     assert job(frame(spark, rows)).count() == len(rows)
     assert job(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_lines_that_meet_by_chance_are_not_compared():
+    """Lines of one vocabulary often share a band. Only those with close marks get as far as their texts."""
+    r = random.Random(12)
+    stems = ["".join(r.choice("abcdefghijklmnop ") for _ in range(120)) for _ in range(300)]
+    copies = [x[:60] + "#" + x[61:] for x in stems[:20]]
+    size, marks, more = line_bands(stems + copies)[0]
+    found = _close_lines(np.stack([np.full(320, 7), size, np.arange(320), marks, more]), None)
+    groups = {}
+    for name, line in zip(found[0].tolist(), found[2].tolist()):
+        groups.setdefault(name, []).append(line)
+    assert sorted(groups.values()) == [[i, 300 + i] for i in range(20)]
+    links = _tree_of_close(np.stack([marks, more]))
+    assert sorted(map(sorted, links.T.tolist())) == [[i, 300 + i] for i in range(20)]
