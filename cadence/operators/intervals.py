@@ -137,36 +137,31 @@ def sums_over_day_ranges(
     """For each distinct (keys, span bounds), the sum of ``daily.value`` over each span's days.
 
     ``spans`` lists ``(start, end, name)`` column pairs of ``ranges``; the output
-    has ``keys``, every bound column and one ``name`` column per span. Every
-    span of every distinct row is expanded into its days, tagged with the span,
-    and all of them are equi-joined with the daily series on (keys, day) in one
-    join, so the series is read once however many spans are summed. Days
-    without a series row add nothing; a span with no data, ``start > end`` or
+    has ``keys``, every bound column and one ``name`` column per span. A span's
+    sum is the series' running total on its last day less that on the day before
+    its first, so long spans cost no more than short ones, and the series is read
+    once however many spans are summed. A span with no data, ``start > end`` or
     NULL bounds sums to 0 (not NULL).
     """
     bounds = list(dict.fromkeys(c for start, end, _ in spans for c in (start, end)))
-    distinct_ranges = ranges.select(*keys, *bounds).distinct()
-    days = reduce(
-        DataFrame.unionByName,
-        [
-            distinct_ranges.where(F.col(start) <= F.col(end)).select(
-                *keys, *bounds, F.lit(i).alias("_span"), F.explode(F.sequence(F.col(start), F.col(end))).alias("_day")
-            )
-            for i, (start, end, _) in enumerate(spans)
-        ],
-    )
+    ends = []
+    for i, (start, end, _) in enumerate(spans):
+        valid = F.col(start) <= F.col(end)
+        for day_of_total, sign in ((F.date_sub(start, 1), -1), (F.col(end), 1)):
+            ends.append(F.struct(F.lit(i).alias("_span"), F.when(valid, day_of_total).alias("_day"), F.lit(sign).alias("_sign")))
+    points = ranges.select(*keys, *bounds).distinct().select("*", F.inline(F.array(*ends)))
+
     series = daily.select(*keys, F.col(day).alias("_day"), F.col(value).alias("_value"))
-    summed = (
-        days.join(series, [*keys, "_day"], "inner")
+    asked = points.where(_all_not_null([*keys, "_day"])).select(*keys, "_day", F.lit(0).cast("bigint").alias("_value"))
+    upto = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = series.where(_all_not_null([*keys, "_day"])).unionByName(asked).groupBy(*keys, "_day").agg(F.sum("_value").alias("_value"))
+    totals = totals.select(*keys, "_day", F.sum("_value").over(upto).alias("_total"))
+    # Both sides may be large, so neither is to be sent whole to every task.
+    part = F.col("_sign") * F.col("_total")
+    return (
+        points.join(totals.hint("merge"), [*keys, "_day"], "left")
         .groupBy(*keys, *bounds)
-        .agg(*[F.sum(F.when(F.col("_span") == i, F.col("_value"))).alias(name) for i, (_, _, name) in enumerate(spans)])
-    )
-    # A row may have NULL bounds in one span and a valid other span: match NULL to NULL.
-    r, m = distinct_ranges.alias("_r"), summed.alias("_m")
-    on = [F.col(f"_r.{c}").eqNullSafe(F.col(f"_m.{c}")) for c in [*keys, *bounds]]
-    return r.join(m, on, "left").select(
-        *[F.col(f"_r.{c}").alias(c) for c in [*keys, *bounds]],
-        *[F.coalesce(F.col(f"_m.{name}"), F.lit(0)).cast("bigint").alias(name) for _, _, name in spans],
+        .agg(*[F.coalesce(F.sum(F.when(F.col("_span") == i, part)), F.lit(0)).cast("bigint").alias(name) for i, (_, _, name) in enumerate(spans)])
     )
 
 

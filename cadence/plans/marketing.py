@@ -1,9 +1,9 @@
 """Marketing effectiveness and campaign-calendar jobs.
 
 Campaign windows are measured against daily per-artist series (plays, new
-listeners). Each distinct campaign window is expanded into its days and
-equi-joined with the series on (artist, day), so the work grows with the
-number of campaign days, never with campaigns times plays.
+listeners). Each distinct campaign window looks up the series' running total
+at its two ends, so the work grows with the number of campaigns and of days
+with plays, never with campaigns times plays.
 """
 
 from __future__ import annotations

@@ -63,3 +63,14 @@ def test_clusters_and_pairs_match_brute_force(spark):
                 cur_s, cur_e, n = s, e, 1
         expected.add((key, cur_s, cur_e, n))
     assert got == expected
+
+
+def test_long_ranges_are_not_spelt_out(spark):
+    """Ranges over thousands of years cost no more than short ones, and no expanded table is sent to every task."""
+    first, last = dt.date(1, 1, 2), dt.date(9999, 12, 31)
+    ranges = spark.createDataFrame([("a", first, last), ("a", first, dt.date(2026, 1, 1)), (None, first, last)], "k string, s date, e date")
+    daily = spark.createDataFrame([("a", dt.date(2026, 1, d), d) for d in (1, 2, 3)] + [("a", None, 100), (None, first, 7)], "k string, day date, v bigint")
+    sums = sums_over_day_ranges(ranges, ["k"], [("s", "e", "x")], daily, "day", "v")
+    plan = sums._jdf.queryExecution().toString()
+    assert "sequence(" not in plan and "BroadcastHashJoin" not in plan
+    assert {tuple(r) for r in sums.collect()} == {("a", first, last, 6), ("a", first, dt.date(2026, 1, 1), 1), (None, first, last, 0)}
