@@ -8,41 +8,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import is_missing, non_empty_trimmed
+from cadence.operators.overlap import most_overlapping
 from cadence.plans.common import join_spread, with_artist
 from cadence.plans.staging import DEFAULT_CUTOFF
 from cadence.sources import Sources
 from cadence.sources.sinks import written_once
 
-#: Artists of one listener that a task pairs with all the listener's artists.
-ARTISTS_AT_ONCE = 1000
-
 
 def artist_audience_overlap(spark: SparkSession, sf_dir: str, best: int = 10) -> DataFrame:
-    """For each artist, the artists whose audiences are most similar to its own (Jaccard).
-
-    Pairs are formed per listener and counted before they are shuffled. A listener of thousands of
-    artists is dealt out over several tasks.
-    """
+    """For each artist, the artists whose audiences are most similar to its own (Jaccard)."""
     src = Sources(spark, sf_dir)
     heard = src.stream_events.where(~is_missing("listener_id") & F.col("track_id").isNotNull()).select("track_id", "listener_id").distinct()
     fans = written_once(with_artist(heard, src.tracks).select("artist_id", "listener_id").distinct(), "audiences")
-    sizes = fans.groupBy("artist_id").agg(F.count(F.lit(1)).alias("audience"))
-
-    zero = F.lit(0).cast("bigint")
-    parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("listener_id")) / ARTISTS_AT_ONCE)
-    dealt = fans.withColumn("parts", parts)
-    one = dealt.select("listener_id", F.col("artist_id").alias("a"), F.pmod(F.xxhash64("artist_id"), "parts").alias("part"))
-    two = dealt.select("listener_id", F.col("artist_id").alias("b"), F.explode(F.sequence(zero, F.col("parts") - 1)).alias("part"))
-    shared = one.join(two, ["listener_id", "part"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_listeners"))
-
-    shared = shared.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-    similarity = F.col("shared_listeners") / (F.col("size_a") + F.col("size_b") - F.col("shared_listeners"))
-    both = F.explode(F.array(F.struct(F.col("a").alias("artist_id"), F.col("b").alias("other")), F.struct(F.col("b").alias("artist_id"), F.col("a").alias("other"))))
-    pairs = shared.select(both.alias("pair"), "shared_listeners", similarity.alias("similarity"))
-    pairs = pairs.select("pair.artist_id", F.col("pair.other").alias("other_artist_id"), "shared_listeners", "similarity")
-    order = Window.partitionBy("artist_id").orderBy(F.desc("similarity"), F.desc("shared_listeners"), "other_artist_id")
-    ranked = pairs.withColumn("overlap_rank", F.row_number().over(order)).where(F.col("overlap_rank") <= best)
-    return ranked.select("artist_id", "overlap_rank", "other_artist_id", "shared_listeners", "similarity")
+    return most_overlapping(fans, "artist_id", "listener_id", best).toDF(
+        "artist_id", "overlap_rank", "other_artist_id", "shared_listeners", "similarity"
+    )
 
 
 def release_debut_performance(
