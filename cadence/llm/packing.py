@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import zlib
 from functools import lru_cache
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -42,16 +44,38 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
         self.mark = np.array(self.tokenizer.encode(self.MARK.decode(), add_special_tokens=False).ids, np.uint32)
+        self.direct = self._keeps_letters()
+
+    def _keeps_letters(self) -> bool:
+        """Whether words of the letters a to z reach the tokenizer's model whole and unchanged.
+
+        A probe holds every pair of letters, so a rule that changes or splits one would show.
+        """
+        probe = "".join(map("".join, product(ascii_lowercase, repeat=2)))
+        steps = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        return (
+            (steps[0] is None or steps[0].normalize_str(probe) == probe)
+            and (steps[1] is None or [piece for piece, _ in steps[1].pre_tokenize_str(probe)] == [probe])
+            and not any(token.content.strip().isalpha() for token in self.tokenizer.get_added_tokens_decoder().values())
+        )
 
     def _ids(self, text: bytes) -> np.ndarray:
         found = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(found[0].ids, "<u4")
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode the words not known yet, many in one text with a mark between them."""
+        """Encode the words not known yet: plain ones by the model alone, others many in one text with a mark between them."""
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known, new = {}, list(words)
+        if self.direct:
+            model, others = self.tokenizer.model, []
+            for word in new:
+                if word.isalpha() and word.islower():  # of bytes: only a to z
+                    self.known[word] = np.array([token.id for token in model.tokenize(word.decode())], "<u4").tobytes()
+                else:
+                    others.append(word)
+            new = others
         plain = [w for w in new if self.MARK not in w] if len(self.mark) == 1 else []
         for at in range(0, len(plain), 2000):
             part = plain[at : at + 2000]

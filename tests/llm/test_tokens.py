@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cadence.llm.jobs import tokenizer_file
-from cadence.llm.packing import first_fit_decreasing, improve, packed_sequences
+from cadence.llm.packing import WordIds, first_fit_decreasing, improve, packed_sequences
 from cadence.llm.token_counts import PrefixCounter, token_counts
 from rows import SCHEMA, frame, made_documents
 
@@ -43,6 +43,17 @@ def test_token_counts_of_a_table(spark):
     assert token_counts(spark.createDataFrame([], SCHEMA), path).collect() == []
 
 
+def test_plain_words_go_to_the_model_and_get_the_ids_of_the_library():
+    path, r = tokenizer_file("word_bpe_49k.json"), random.Random(3)
+    library, encoder = Tokenizer.from_file(path), WordIds(path)
+    words = ["".join(r.choices("etaoinshrdlu'.Zé", [9] * 12 + [1] * 4, k=r.randrange(1, 12))) for _ in range(2000)]
+    whole = []
+    ids = encoder._ids
+    encoder._ids = lambda text: whole.append(text) or ids(text)
+    assert encoder.encode([" ".join(words).encode()]) == [np.array(library.encode(" ".join(words), add_special_tokens=False).ids, "<u4").tobytes()]
+    assert whole and not any(w.isalpha() and w.islower() for text in whole for w in text.split())
+
+
 def test_sequences_hold_every_token_once(spark):
     path, capacity = tokenizer_file("word_bpe_49k.json"), 64
     rows, library = made_documents(4), Tokenizer.from_file(path)
