@@ -162,40 +162,29 @@ def run_engagement_audit(
 ) -> DataFrame:
     """Engagements with no play of the track by the listener at or before them, maintained continuously.
 
-    Three checkpointed queries, all with JVM-side state:
+    Two checkpointed queries take in what has arrived, each in one pass over its micro-batch:
 
-    1. Plays are reduced by a streaming ``min`` per (listener, track); every
-       micro-batch appends the keys whose earliest play it touched to a log
-       of first-play facts ("some play of this key is at or before ``first_ts``").
-       The aggregation combines map-side, so a hot key costs one row per task.
+    1. Plays are reduced to the earliest per (listener, track), appended to a log of first plays.
     2. Every engagement is appended to an engagement log.
-    3. Engagements and first-play facts are joined as two streams on
-       (listener, track) with ``first_ts <= event_timestamp``; both sides stay in
-       the join state, so a play that arrives after its engagement still
-       matches it. Each key has at most one fact per micro-batch, so the join
-       never pairs an engagement with every play of a busy key.
-
-    A fact written twice (a replayed batch) only repeats a true statement, so
-    the fact log can be appended to without coordination. The answer,
-    :func:`engagement_audit_result`, is the engagement log minus the matched
-    engagements.
+
+    The logs are the state of the join and survive restarts. :func:`engagement_audit_result` joins
+    them, so a play that arrives after its engagement still clears it, and no task has to keep
+    earlier rows at hand while it takes in new ones.
+
+    A first play written twice (a replayed batch) only repeats a true statement, so the log can be
+    appended to without coordination.
     """
     plays = read_event_stream(spark, plays_source, STREAM_EVENTS, max_files_per_trigger)
-    present = F.col("listener_id").isNotNull() & F.col("track_id").isNotNull()
-    first_plays = (
-        plays.where(present & F.col("stream_timestamp").isNotNull())
-        .groupBy("listener_id", "track_id")
-        .agg(F.min("stream_timestamp").alias("first_ts"))
-    )
-    facts_path = f"{work}/first-plays"
+    usable = plays.where(F.col("listener_id").isNotNull() & F.col("track_id").isNotNull() & F.col("stream_timestamp").isNotNull())
+    first_plays = f"{work}/first-plays"
 
-    def append_facts(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("append").parquet(facts_path)
+    def append_first_plays(batch: DataFrame, _batch_id: int) -> None:
+        first = F.min("stream_timestamp").alias("first_ts")
+        batch.groupBy("listener_id", "track_id").agg(first).write.mode("append").parquet(first_plays)
 
-    q_facts = (
-        first_plays.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{work}/checkpoint-first-plays")
-        .foreachBatch(append_facts)
+    q_plays = (
+        usable.writeStream.option("checkpointLocation", f"{work}/checkpoint-plays")
+        .foreachBatch(append_first_plays)
         .trigger(availableNow=True)
         .start()
     )
@@ -207,41 +196,25 @@ def run_engagement_audit(
         .trigger(availableNow=True)
         .start(f"{work}/engagements")
     )
-    _run_to_end(q_facts)
+    _run_to_end(q_plays)
     _run_to_end(q_log)
-    spark.createDataFrame([], _FIRST_PLAY_SCHEMA).write.mode("append").parquet(facts_path)
-
-    facts = spark.readStream.schema(_FIRST_PLAY_SCHEMA).parquet(facts_path).alias("f")
-    keyed = actions.where(present & F.col("event_timestamp").isNotNull()).alias("e")
-    matched = keyed.join(
-        facts,
-        (F.col("e.listener_id") == F.col("f.listener_id"))
-        & (F.col("e.track_id") == F.col("f.track_id"))
-        & (F.col("f.first_ts") <= F.col("e.event_timestamp")),
-        "inner",
-    ).select(*[F.col(f"e.{c}").alias(c) for c in _ENGAGEMENT_COLUMNS])
-    q_match = (
-        matched.writeStream.format("parquet")
-        .option("checkpointLocation", f"{work}/checkpoint-matched")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(f"{work}/matched")
-    )
-    _run_to_end(q_match)
+    spark.createDataFrame([], _FIRST_PLAY_SCHEMA).write.mode("append").parquet(first_plays)
     return engagement_audit_result(spark, work)
 
 
 def engagement_audit_result(spark: SparkSession, work: str) -> DataFrame:
-    """Current unmatched engagements: the engagement log minus every matched engagement.
+    """Current unmatched engagements: those in the log without a first play at or before them.
 
-    Identical engagement rows share their key and time, so they are matched
-    or unmatched together; the anti-join compares all five columns with NULL
-    equal to NULL and keeps repeated rows.
+    First plays are reduced to one per key before the join, so it never multiplies engagements.
+    Those that lack a key or a time match nothing and bypass it.
     """
     log = spark.read.schema(ENGAGEMENT_EVENTS).parquet(f"{work}/engagements")
-    matched = spark.read.schema(ENGAGEMENT_EVENTS).parquet(f"{work}/matched").distinct()
-    cond = [log[c].eqNullSafe(matched[c]) for c in _ENGAGEMENT_COLUMNS]
-    return log.join(matched, cond, "left_anti").select(*_ENGAGEMENT_COLUMNS)
+    keys = ["listener_id", "track_id"]
+    first = spark.read.schema(_FIRST_PLAY_SCHEMA).parquet(f"{work}/first-plays").groupBy(*keys).agg(F.min("first_ts").alias("first_ts"))
+    complete = F.col("listener_id").isNotNull() & F.col("track_id").isNotNull() & F.col("event_timestamp").isNotNull()
+    played = F.coalesce(F.col("first_ts") <= F.col("event_timestamp"), F.lit(False))
+    unmatched = log.where(complete).join(first, keys, "left").where(~played)
+    return unmatched.select(*_ENGAGEMENT_COLUMNS).unionByName(log.where(~complete))
 
 
 def engagements_without_prior_stream_stream(spark: SparkSession, sf_dir: str) -> DataFrame:

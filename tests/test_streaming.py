@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -94,6 +95,8 @@ def test_engagement_audit_with_late_plays(spark):
     late_play.coalesce(1).write.parquet(f"{work}/plays/p1")
     second = run_engagement_audit(spark, f"{work}/plays/*", f"{work}/eng/*", f"{work}/state")
     assert sorted(r.engagement_id for r in second.collect()) == ["E3", "E4", "E5"]
+    # what has arrived is kept in the logs; no task holds it as the state of a stream
+    assert not list(Path(work).glob("state/checkpoint-*/state"))
 
 
 def test_engagement_audit_matches_batch(spark, sf0001):
