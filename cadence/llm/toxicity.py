@@ -28,6 +28,8 @@ STEPS = [(0, *s) for s in combinations(range(1, SPAN), LENGTH - 1)]
 TABLE_BITS = 20
 LANDMARKS = 240
 REMEMBERED_WORDS = 500_000
+#: Sentences worked on together while training; bounds the memory beside the table of their features.
+SENTENCES_AT_ONCE = 1000
 
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 #: Letters set apart by single spaces, as in "i d i o t".
@@ -85,18 +87,23 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
 
 def _fit_linear(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float, hinge: bool) -> np.ndarray:
     """Newton steps for a linear machine (squared hinge) or a logistic curve; y is 1 or -1."""
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    beta = np.zeros(x.shape[1])
-    penalty = np.append(np.full(x.shape[1] - 1, ridge), 1e-6)
+    penalty = np.append(np.full(x.shape[1], ridge), 1e-6)
+    beta = np.zeros(len(penalty))
     for _ in range(25):
-        margin = y * (x @ beta)
-        if hinge:
-            active = weight * (margin < 1)
-            slope, curve = -active * y * (1 - margin), active
-        else:
-            chance = 1 / (1 + np.exp(np.clip(margin, -30, 30)))
-            slope, curve = -weight * y * chance, weight * chance * (1 - chance)
-        step = np.linalg.solve((x * curve[:, None]).T @ x + np.diag(penalty), x.T @ slope + penalty * beta)
+        gradient, curvature = penalty * beta, np.diag(penalty)
+        for a in range(0, len(x), SENTENCES_AT_ONCE):
+            rows = slice(a, a + SENTENCES_AT_ONCE)
+            part = np.hstack([x[rows], np.ones((len(x[rows]), 1))])
+            margin = y[rows] * (part @ beta)
+            if hinge:
+                active = weight[rows] * (margin < 1)
+                slope, curve = -active * y[rows] * (1 - margin), active
+            else:
+                chance = 1 / (1 + np.exp(np.clip(margin, -30, 30)))
+                slope, curve = -weight[rows] * y[rows] * chance, weight[rows] * chance * (1 - chance)
+            gradient += part.T @ slope
+            curvature += (part * curve[:, None]).T @ part
+        step = np.linalg.solve(curvature, gradient)
         beta = beta - step
         if np.abs(step).max() < 1e-3 * np.abs(beta).max():
             break
@@ -169,8 +176,8 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     good = values > 1e-3 * values.max()
     root = vectors[:, good] / np.sqrt(values[good])
     x = np.zeros((len(rows), root.shape[1]))
-    for a in range(0, len(rows), 5000):
-        part = rows[a : a + 5000]
+    for a in range(0, len(rows), SENTENCES_AT_ONCE):
+        part = rows[a : a + SENTENCES_AT_ONCE]
         local = {w: k for k, w in enumerate({w for words in part for w in words})}
         by_word = kernel(list(local), landmarks) @ root
         for k, words in enumerate(part, a):
@@ -181,7 +188,7 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     use = np.ones(len(rows), bool)
     for _ in range(4):
         share_of = np.where(positive, 0.5 / max(1, (positive & use).sum()), 0.5 / max(1, (~positive).sum())) * len(rows)
-        beta = _fit_linear(x[use], y[owner][use], share_of[use], 1.0, hinge=True)
+        beta = _fit_linear(x, y[owner], share_of * use, 1.0, hinge=True)
         score = x @ beta[:-1]
         best = np.full(len(texts), -np.inf)
         np.maximum.at(best, owner, score)

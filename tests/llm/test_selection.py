@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from cadence.llm.jobs import document_toxicity, table
 from cadence.llm.quality import good_documents, judged
 from cadence.llm.sharding import hilbert_order, hilbert_shards
-from cadence.llm.toxicity import fit, toxicity_scores
+from cadence.llm.toxicity import _fit_linear, fit, toxicity_scores
 from rows import SCHEMA, frame, made_documents
 
 
@@ -105,6 +106,16 @@ def test_scores_do_not_depend_on_the_order_of_training_rows(spark, sf001):
     assert one.scores(texts).tolist() == two.scores(texts).tolist()
 
 
+def test_training_makes_no_copy_of_the_features():
+    x = np.random.default_rng(1).normal(size=(40_000, 50))
+    y = np.where(x[:, 0] > 0, 1.0, -1.0)
+    tracemalloc.start()
+    beta = _fit_linear(x, y, np.ones(len(x)), 1.0, hinge=True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < x.nbytes / 2 and ((x @ beta[:-1] + beta[-1] > 0) == (y > 0)).mean() > 0.98
+
+
 def test_toxicity_without_labels_or_rows(spark):
     docs = frame(spark, made_documents(n=5))
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")
