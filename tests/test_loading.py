@@ -159,6 +159,13 @@ def log_rows(spark, log_root):
     return sorted((tuple(r) for r in current_rows(spark, log_root, "k").collect()), key=str)
 
 
+def test_a_seed_is_cut_into_files_of_bounded_size(spark):
+    path = new_work_dir(spark, "seed-files").removeprefix("file:")
+    rows = spark.range(600_000).selectExpr("cast(id as string) AS artist_id", "'a' AS artist_name").coalesce(1)
+    seed_texts(rows).write.options(**SEED_CSV_OPTIONS).csv(path)
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 2
+
+
 def test_folded_log_reads_the_same_and_takes_later_batches(spark):
     log_root = new_work_dir(spark, "fold-test")
     batches = [ROWS[:3], ROWS[3:6], ROWS[6:]]
