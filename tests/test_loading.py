@@ -181,6 +181,7 @@ def test_folded_log_reads_the_same_and_takes_later_batches(spark):
 
     assert fold_changes(spark, log_root, "k") and not fold_changes(spark, log_root, "k")
     assert log_rows(spark, log_root) == before and stored_changes(spark, log_root).count() == len(before)
+    assert "Exchange" not in current_rows(spark, log_root, "k")._jdf.queryExecution().executedPlan().toString()
     assert not append_changes(spark, spark.createDataFrame(batches[0], SCHEMA), log_root, "k", "_order", 0)
     assert log_rows(spark, log_root) == before
     append_changes(spark, spark.createDataFrame(batches[2], SCHEMA), log_root, "k", "_order", 2)
