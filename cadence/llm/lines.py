@@ -25,10 +25,11 @@ from cadence.llm.words import mix
 SHINGLE = 5
 #: Bands of four: a pair of similarity 0.8 meets in some band with a chance of 99.5 %.
 BANDS, ROWS = 10, 4
-#: Four bits of each of this many signature slots, the mark of a slot, go along with a line.
-MARKS = 32
-#: Lines of similarity 0.8 differ in 6 marks on average, and in more than this many once in 70,000 pairs.
-MARKS_APART = 16
+#: Three bits of each signature slot, its mark, go along with a line: those of this many slots in one number.
+MARKS = BANDS * ROWS // 2
+#: Lines of similarity 0.8 that share a band differ in 6 marks on average, and in more than this many once in
+#: 119,000 pairs. Unrelated lines that share one differ in fewer so seldom that a large band doesn't connect them.
+MARKS_APART = 17
 #: Families of up to this many lines are divided by their marks, those up to SQUARED by looking at all pairs at once.
 DIVIDED, SQUARED = 50_000, 1000
 #: Numbers in a table of lines and their shingles.
@@ -64,6 +65,14 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(lines)), sizes)[:total][inside], mix(hashes[inside])
 
 
+def slot_marks(table: np.ndarray) -> np.ndarray:
+    """The marks of each signature in two numbers: the first bits of all its slots, then the second and third ones."""
+    bits = mix(table) >> np.uint64(61)
+    apart = sum((bits >> np.uint64(k) & np.uint64(1)) << np.uint64(k * MARKS) for k in range(3))
+    placed = apart.reshape(len(table), 2, MARKS) << np.arange(MARKS, dtype=np.uint64)
+    return placed.sum(axis=2, dtype=np.uint64).view(np.int64).T
+
+
 def line_bands(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Sketch and band hashes of each line; every line has at least SHINGLE characters.
 
@@ -88,9 +97,7 @@ def line_bands(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
             break
         lent = np.roll(table, -1, axis=1)
         table[empty] = np.where(lent > 0, lent + (np.uint64(1) << np.uint64(33)), 0)[empty]
-    marks = (mix(table[:, :MARKS]) >> np.uint64(60)).astype(np.uint8)
-    marks = np.packbits(marks[:, None] >> np.arange(4, dtype=np.uint8)[:, None] & 1, axis=2).reshape(len(lines), -1).view(np.int64)
-    sketches = np.stack([np.minimum(sizes, (1 << SIZE_BITS) - 1), *marks.T])
+    sketches = np.stack([np.minimum(sizes, (1 << SIZE_BITS) - 1), *slot_marks(table)])
     bands = np.zeros((len(lines), BANDS), np.uint64)
     for r in range(ROWS):
         bands = mix(bands + table[:, r::ROWS])
@@ -201,8 +208,8 @@ def _divided(parts):
 
 def _marks_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """In how many marks lines differ; a and b hold the marks in two rows."""
-    differ = (a[0] ^ b[0]) | (a[1] ^ b[1])
-    return np.bitwise_count((differ | differ >> MARKS) & ((1 << MARKS) - 1))
+    one, two = (np.bitwise_count((d | d >> MARKS | d >> 2 * MARKS) & ((1 << MARKS) - 1)) for d in (a[0] ^ b[0], a[1] ^ b[1]))
+    return one + two
 
 
 def _close_lines(rows: np.ndarray, crowded: int | None) -> np.ndarray:

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 from cadence.llm.components import components
-from cadence.llm.lines import SHINGLE, _close_lines, _tree_of_close, line_bands, line_links, without_repeated_lines
+from cadence.llm.lines import BANDS, ROWS, SHINGLE, _close_lines, _tree_of_close, line_bands, line_links, slot_marks, without_repeated_lines
 from cadence.llm.simhash import block_masks, close_links, near_duplicates, without_near_duplicates
 from rows import SCHEMA, frame, made_documents
 
@@ -220,3 +220,18 @@ def test_lines_that_meet_by_chance_are_not_compared():
     assert sorted(groups.values()) == [[i, 300 + i] for i in range(20)]
     links = _tree_of_close(np.stack([marks, more]))
     assert sorted(map(sorted, links.T.tolist())) == [[i, 300 + i] for i in range(20)]
+
+
+def test_a_very_large_band_is_not_connected_by_chance():
+    """Made-up signatures: 3,000 lines that share one band and a twelfth of the other slots, and near copies of 100 of them."""
+    table = np.random.default_rng(6).integers(1, 13, (3000, BANDS * ROWS), np.uint64)
+    table = table * np.uint64(977) + (np.arange(BANDS * ROWS, dtype=np.uint64) << np.uint64(20))
+    table[:, :ROWS] = 1
+    copies = table[:100].copy()
+    copies[:, -8:] += np.uint64(1000)  # a fifth of the slots differ
+    marks = slot_marks(np.concatenate([table, copies]))
+    number = np.arange(marks.shape[1])
+    found = _close_lines(np.stack([np.full(len(number), 7), np.full(len(number), 200), number, *marks]), None)
+    family = dict(zip(found[2].tolist(), found[0].tolist()))
+    assert all(family[k] == family[3000 + k] for k in range(100))
+    assert np.unique(found[0], return_counts=True)[1].max() < 100
