@@ -9,10 +9,12 @@ raise the sum of squared fills, until sequences run empty.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from functools import lru_cache
 from itertools import product
-from string import ascii_lowercase
+from string import ascii_lowercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,12 @@ from cadence.llm.words import slices
 #: Pieces packed together; a group wastes at most about one sequence.
 GROUP_PIECES = 50_000
 #: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
+#: A word of Latin letters (A to Z, and U+00C0 to U+00FF but for the two signs there), and the signs that may close it:
+#: those of ASCII but the apostrophe, which may begin an ending such as 's.
+LETTERS = "".join(map(chr, (*range(65, 91), *range(97, 123), *(c for c in range(192, 256) if c not in (215, 247)))))
+CLOSING = punctuation.replace("'", "")
+CLOSED_WORD = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class WordIds:
@@ -45,6 +52,8 @@ class WordIds:
         self.known: dict[bytes, bytes] = {}
         self.mark = np.array(self.tokenizer.encode(self.MARK.decode(), add_special_tokens=False).ids, np.uint32)
         self.direct = self._keeps_letters()
+        self.letters: dict[int, str] = {}  # each of LETTERS as the model sees it
+        self.divides = self.direct and self._divides_closed_words()
 
     def _keeps_letters(self) -> bool:
         """Whether words of the letters a to z reach the tokenizer's model whole and unchanged.
@@ -59,22 +68,65 @@ class WordIds:
             and not any(token.content.strip().isalpha() for token in self.tokenizer.get_added_tokens_decoder().values())
         )
 
+    def _divides_closed_words(self) -> bool:
+        """Whether words of LETTERS reach the model letter by letter, whatever their case, and signs that close one by themselves.
+
+        All letters are looked at in a row, and each before each sign.
+        """
+
+        def pieces(text: str) -> list[str]:
+            steps = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+            text = steps[0].normalize_str(text) if steps[0] else text
+            return [piece for piece, _ in steps[1].pre_tokenize_str(text)] if steps[1] else [text]
+
+        signs = {sign: pieces(sign) for sign in CLOSING}
+        self.letters = {ord(c): "".join(pieces(c)) for c in LETTERS}
+        return (
+            pieces(ascii_lowercase.upper()) == [ascii_lowercase]
+            and pieces(LETTERS) == [LETTERS.translate(self.letters)]
+            and all(pieces("a" + c + sign) == pieces("a" + c) + signs[sign] for c in LETTERS for sign in CLOSING)
+            and not any(CLOSED_WORD.fullmatch(t.content.strip().encode()) for t in self.tokenizer.get_added_tokens_decoder().values())
+        )
+
     def _ids(self, text: bytes) -> np.ndarray:
         found = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(found[0].ids, "<u4")
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode the words not known yet: plain ones by the model alone, others many in one text with a mark between them."""
+        """Encode the words not known yet. Those in capitals or with a closing sign get the ids of their parts."""
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known, new = {}, list(words)
+        if not self.divides:
+            return self._encode_words(new)
+        whole, parts = set(), []
+        for word in new:
+            found = CLOSED_WORD.fullmatch(word)
+            if found and (found[2] or not word.islower()):
+                stem = found[1].lower()
+                parts.append((word, stem, found[2]))
+                whole.update((stem, found[2]) if found[2] else (stem,))
+            else:
+                whole.add(word)
+        self._encode_words([w for w in whole if w not in self.known])
+        for word, stem, sign in parts:
+            if word != stem:
+                self.known[word] = self.known[stem] + self.known[sign] if sign else self.known[stem]
+
+    def _encode_words(self, new: list[bytes]) -> None:
+        """Encode words: plain ones by the model alone, others many in one text with a mark between them."""
         if self.direct:
             model, others = self.tokenizer.model, []
             for word in new:
                 if word.isalpha() and word.islower():  # of bytes: only a to z
-                    self.known[word] = np.array([token.id for token in model.tokenize(word.decode())], "<u4").tobytes()
+                    text = word.decode()
+                elif self.divides and (found := CLOSED_WORD.fullmatch(word)) and not found[2]:
+                    text = word.decode().translate(self.letters)
                 else:
                     others.append(word)
+                    continue
+                ids = [token.id for token in model.tokenize(text)]
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
             new = others
         plain = [w for w in new if self.MARK not in w] if len(self.mark) == 1 else []
         for at in range(0, len(plain), 2000):

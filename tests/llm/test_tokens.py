@@ -54,6 +54,20 @@ def test_plain_words_go_to_the_model_and_get_the_ids_of_the_library():
     assert whole and not any(w.isalpha() and w.islower() for text in whole for w in text.split())
 
 
+def test_capitals_accents_and_closing_signs_need_no_pass_of_their_own():
+    path, r = tokenizer_file("word_bpe_49k.json"), random.Random(5)
+    library, encoder = Tokenizer.from_file(path), WordIds(path)
+    words = ["".join(r.choices("etaoinshÀÉßéüñÿØZQ", k=r.randrange(1, 9))) + "".join(r.choices(".,;:!?$#<|>_-", k=r.randrange(3))) for _ in range(3000)]
+    whole = []
+    ids = encoder._ids
+    encoder._ids = lambda text: whole.append(text) or ids(text)
+    text = " ".join(words)
+    assert encoder.encode([text.encode()]) == [np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+    assert not any(c.isalpha() for t in whole for c in t.decode())
+    odd = "a.. b,! ×. e÷, e\u0301. İ, ª: o'er. it's! x-y? ǅ. 日. ½; a1, \u0301. É"  # runs of signs, signs after other characters
+    assert encoder.encode([odd.encode()]) == [np.array(library.encode(odd, add_special_tokens=False).ids, "<u4").tobytes()]
+
+
 def test_sequences_hold_every_token_once(spark):
     path, capacity = tokenizer_file("word_bpe_49k.json"), 64
     rows, library = made_documents(4), Tokenizer.from_file(path)
