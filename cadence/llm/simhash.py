@@ -135,7 +135,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
         .repartition("mask", "block")
         .sortWithinPartitions("mask", "block")
     )
-    groups = components(grouped.mapInArrow(_linked_groups(distance), "a long, b long"))
+    # Stored, so that no task needs a Python worker for the links and another one to join them.
+    links = stored(grouped.mapInArrow(_linked_groups(distance), "a long, b long"), "simhash-links")
+    groups = components(links)
     placed = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )

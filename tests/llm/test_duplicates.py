@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from cadence.llm import simhash
 from cadence.llm.components import components
 from cadence.llm.lines import BANDS, ROWS, SHINGLE, _close_lines, _tree_of_close, line_bands, line_links, slot_marks, without_repeated_lines
 from cadence.llm.simhash import block_masks, close_links, near_duplicates, without_near_duplicates
@@ -53,6 +54,14 @@ def test_simhash_groups_match_brute_force(spark):
     assert {(d, f, c) for d, f, c in found} == {(d, f"{prints[d]:016x}", expected[d]) for d in prints}
 
 
+def test_links_are_joined_apart_from_the_step_that_finds_them(spark, monkeypatch):
+    """Two Python steps in one task would take two workers, with the memory of both."""
+    given = []
+    monkeypatch.setattr(simhash, "components", lambda links: given.append(links) or components(links))
+    assert near_duplicates(frame(spark, made_documents(3, 20))).count() == len(made_documents(3, 20))
+    assert "MapInArrow" not in given[0]._jdf.queryExecution().toString()
+
+
 def test_one_row_of_each_group_stays(spark):
     """Repeated rows, ids shared by different texts, and missing ids."""
     r = random.Random(9)
