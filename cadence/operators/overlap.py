artist_audience_overlap: shuffle group numbers without their sizes

Symptom: the job shuffled several times what it read, most of it lists of each listener's artists.
Evidence: every entry of a list was a pair of artist number and audience size, and each entry is sent to several pairs of blocks. At 4.0 million plays that stage wrote 187 MB of 484 MB in all.
Fix: the lists hold only numbers. The sizes reach each pair of blocks in a small table of their own, with one row per artist, and are cogrouped with the lists.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1542 -> 1439 s, shuffle 7.86 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 738 -> 604 MB; at 6 GB of input CPU 10813 -> 8550 s, shuffle 74.60 -> 56.97 GB, spill 26.06 -> 10.81 GB, read 5.49 -> 5.50 GB, longest task 74 -> 69 s, peak JVM execution memory of a task 1275 -> 1451 MB; with hot keys, at 1 GB of input CPU 1283 -> 1185 s, shuffle 6.04 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 738 -> 604 MB.

@@ -16,14 +16,13 @@ from cadence.sources.sinks import written_once
 BLOCK_ROWS = 200_000
 #: Pairs that a task counts together.
 PAIRS_AT_ONCE = 1 << 22
+FOUND = pa.schema([("number", pa.int64()), ("other", pa.int64()), ("shared", pa.int64()), ("similarity", pa.float64())])
 
 
-def _side(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct groups of a column of lists and their sizes; each entry's place among them; the lists' lengths."""
+def _places(column: pa.ChunkedArray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each entry of a column of lists stands among the sorted ``names``, and the lists' lengths."""
     lists = pa.concat_arrays(column.chunks)
-    numbers, sizes = (part.to_numpy() for part in lists.flatten().flatten())
-    names, first, place = np.unique(numbers, return_index=True, return_inverse=True)
-    return names, sizes[first], place, pc.list_value_length(lists).to_numpy().astype(np.int64)
+    return np.searchsorted(names, lists.flatten().to_numpy()), pc.list_value_length(lists).to_numpy().astype(np.int64)
 
 
 def _starts(ordered: np.ndarray) -> np.ndarray:
@@ -48,37 +47,38 @@ def _best(group: np.ndarray, other: np.ndarray, shared: np.ndarray, similarity:
 
 
 def _block_pairs(best: int):
-    """The most similar pairs between two blocks of groups, from each member's groups in both."""
+    """The most similar pairs between two blocks of groups, from each member's groups in both and the groups' sizes."""
 
-    def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    def run(key: tuple[pa.Scalar, ...], members: pa.Table, groups: pa.Table) -> pa.Table:
+        if not members.num_rows:
+            return FOUND.empty_table()
         same = key[0].as_py() == key[1].as_py()
-        a_names, a_sizes, a_place, a_lengths = _side(table.column("ones"))
-        b_names, b_sizes, b_place, b_lengths = _side(table.column("twos"))
+        groups = groups.sort_by("number")
+        names, sizes = groups["number"].to_numpy(), groups["size"].to_numpy()
+        (a_place, a_lengths), (b_place, b_lengths) = (_places(members[c], names) for c in ("ones", "twos"))
         order = np.argsort(a_place, kind="stable")
         row, a_place = np.repeat(np.arange(len(a_lengths)), a_lengths)[order], a_place[order]
         counts, first = b_lengths[row], (np.cumsum(b_lengths) - b_lengths)[row]
         # All pairs of a group are counted in the same round.
-        groups = _starts(a_place)
-        cuts = groups[_starts((np.cumsum(counts) - counts)[groups] // PAIRS_AT_ONCE)]
-        found = [(np.empty(0, np.int64),) * 3 + (np.empty(0),)]
+        starts = _starts(a_place)
+        cuts = starts[_starts((np.cumsum(counts) - counts)[starts] // PAIRS_AT_ONCE)]
+        found = [FOUND.empty_table()]
         for low, high in zip(cuts, [*cuts[1:], len(row)]):
             n = counts[low:high]
             before = np.cumsum(n) - n
             at = np.arange(n.sum()) + np.repeat(first[low:high] - before, n)
-            pairs, shared = np.unique(np.repeat(a_place[low:high], n) * len(b_names) + b_place[at], return_counts=True)
-            a, b = np.divmod(pairs, len(b_names))
+            pairs, shared = np.unique(np.repeat(a_place[low:high], n) * len(names) + b_place[at], return_counts=True)
+            a, b = np.divmod(pairs, len(names))
             if same:
                 differ = a != b
                 a, b, shared = a[differ], b[differ], shared[differ]
             if not len(a):
                 continue
-            similarity = shared / (a_sizes[a] + b_sizes[b] - shared)
-            top = _best(a, b, shared, similarity, best)
-            found.append((a_names[a[top]], b_names[b[top]], shared[top], similarity[top]))
-            if not same:
-                top = _best(b, a, shared, similarity, best)
-                found.append((b_names[b[top]], a_names[a[top]], shared[top], similarity[top]))
-        return pa.table([np.concatenate(c) for c in zip(*found)], ["number", "other", "shared", "similarity"])
+            similarity = shared / (sizes[a] + sizes[b] - shared)
+            for group, other in [(a, b)] if same else [(a, b), (b, a)]:
+                top = _best(group, other, shared, similarity, best)
+                found.append(pa.table([names[group[top]], names[other[top]], shared[top], similarity[top]], schema=FOUND))
+        return pa.concat_tables(found)
 
     return run
 
@@ -89,6 +89,7 @@ def most_overlapping(members: DataFrame, group: str, member: str, best: int, blo
     ``members`` has distinct (group, member) rows and is read several times. Ties go to more shared
     members, then to the smaller group. Groups are dealt into blocks, and a task gets the members' groups
     of two blocks and counts the pairs between them, so pairs are never shuffled, only each block's best.
+    A member's lists hold only the groups' numbers; sizes reach a task once per group, not per membership.
 
     Returns (group, rank, other, shared, similarity).
     """
@@ -96,12 +97,17 @@ def most_overlapping(members: DataFrame, group: str, member: str, best: int, blo
     # Numbers in the order of the groups' names.
     numbers = written_once(sizes.orderBy(group).withColumn("number", F.monotonically_increasing_id()), "group-numbers")
     blocks = math.ceil(math.sqrt(members.count() / block_rows)) or 1
-    entry = F.struct("number", "size")
-    dealt = members.join(numbers, group).select(F.col(member).alias("member"), F.pmod(F.xxhash64("number"), F.lit(blocks)).alias("block"), entry.alias("entry"))
-    lists = dealt.repartition("member").groupBy("member", "block").agg(F.collect_list("entry").alias("entries"))
+    block = F.pmod(F.xxhash64("number"), F.lit(blocks))
+    dealt = members.join(numbers.select(group, "number"), group).select(F.col(member).alias("member"), block.alias("block"), "number")
+    lists = dealt.repartition("member").groupBy("member", "block").agg(F.collect_list("number").alias("numbers"))
     both = lists.toDF("member", "one", "ones").join(lists.toDF("member", "two", "twos").hint("merge"), "member")
     both = both.where("one < two OR (one = two AND size(ones) > 1)").select("one", "two", "ones", "twos")
-    found = both.groupBy("one", "two").applyInArrow(_block_pairs(best), "number long, other long, shared long, similarity double")
+    # A block's groups are needed wherever it is one of the two.
+    partner = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    sizes = numbers.select("number", "size", block.alias("block"), partner.alias("partner"))
+    sizes = sizes.select(F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("two"), "number", "size")
+    pairs = both.groupBy("one", "two").cogroup(sizes.groupBy("one", "two"))
+    found = pairs.applyInArrow(_block_pairs(best), "number long, other long, shared long, similarity double")
 
     order = Window.partitionBy("number").orderBy(F.desc("similarity"), F.desc("shared"), "other")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)

@@ -35,3 +35,17 @@ def test_groups_that_all_tie_keep_the_first_by_name(spark):
     got = overlap.most_overlapping(df, "g", "m", 2).collect()
     assert len(got) == 6000
     assert {r["other"] for r in got} == {"10000", "10001", "10002"}
+
+
+def test_rows_without_a_member_or_a_group(spark):
+    # made up for the test: a missing member is one of its group's, and shared with no one
+    rows = [("a", "x"), ("a", None), ("b", "x"), ("b", None), (None, "x"), ("c", "alone")]
+    got = overlap.most_overlapping(spark.createDataFrame(rows, "g string, m string"), "g", "m", 3, block_rows=1)
+    assert sorted(map(tuple, got.collect())) == [("a", 1, "b", 1, 1 / 3), ("b", 1, "a", 1, 1 / 3)]
+    assert overlap.most_overlapping(spark.createDataFrame([], "g string, m string"), "g", "m", 3).count() == 0
+
+
+def test_lists_of_members_hold_only_numbers(spark):
+    df = spark.createDataFrame([("a", "x"), ("b", "x")], "g string, m string")
+    plan = overlap.most_overlapping(df, "g", "m", 2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list(number#" in plan and "struct(number" not in plan
