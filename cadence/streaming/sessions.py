@@ -81,7 +81,7 @@ def fold_sessions(spark: SparkSession, work: str, gap: dt.timedelta = HALF_HOUR)
 
 def listening_sessions(spark: SparkSession, work: str, gap: dt.timedelta = HALF_HOUR) -> DataFrame:
     """The sessions of all plays taken in so far; ``gap`` is the one they were taken in with."""
-    pieces = merged_pieces(stored_changes(spark, f"{work}/pieces"), gap)
+    pieces = stored_changes(spark, f"{work}/pieces", lambda log: merged_pieces(log, gap))
     placed = _with_first_start(pieces, ["listener_id"], gap)
     # One row per piece and track; a piece's sums count in its first row.
     each = placed.select("listener_id", "first_start", "session_end", "plays", "ms_played", F.posexplode_outer("track_ids").alias("place", "track_id"))

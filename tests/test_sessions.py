@@ -56,6 +56,23 @@ def test_any_order_of_arrival_with_restarts_and_folding(spark):
     assert sorted(tuple(r) for r in listening_sessions(spark, f"{work}/state").collect()) == sorted(expected)
 
 
+def test_folded_pieces_are_not_merged_again(spark):
+    plays = spark.createDataFrame(made_up_plays(), SOURCE_SCHEMAS["stream_events"])
+    work = tempfile.mkdtemp(prefix="sessions-")
+    found = []
+    for part in range(2):
+        plays.coalesce(1).write.parquet(f"{work}/in/part-{part}")
+        follow_sessions(spark, f"{work}/in/*", f"{work}/state").awaitTermination()
+        for folded in (False, True):
+            assert not folded or fold_sessions(spark, f"{work}/state")
+            sessions = listening_sessions(spark, f"{work}/state")
+            # Merging collects the pieces' tracks.
+            assert ("collect_list" in sessions._jdf.queryExecution().optimizedPlan().toString()) is not folded
+            found.append(sorted(map(tuple, sessions.collect())))
+    assert found[0] == found[1] == sorted(plain_sessions(plays.collect()))
+    assert found[2] == found[3] == sorted(plain_sessions(plays.union(plays).collect()))
+
+
 def test_runs_at_an_interval_until_stopped(spark):
     plays = spark.createDataFrame(made_up_plays(), SOURCE_SCHEMAS["stream_events"])
     work = tempfile.mkdtemp(prefix="sessions-")
