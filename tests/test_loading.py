@@ -14,7 +14,7 @@ from cadence.plans.loading import fold_report, load_seed_tables, merge_batches
 from cadence.plans.quality import require_passing_suite
 from cadence.sources import SOURCE_SCHEMAS, Sources
 from cadence.sources.seeds import SEED_CSV_OPTIONS, seed_texts
-from cadence.sources.sinks import append_changes, current_rows, fold_changes, stored_changes, upsert_by_key
+from cadence.sources.sinks import append_changes, current_rows, fold_changes, latest_per_key, stored_changes, upsert_by_key
 from cadence.session import new_work_dir
 
 # Made up for the test: a hand-written artists seed with quotes, commas, a line
@@ -105,12 +105,26 @@ def test_half_finished_attempt_is_not_read(spark):
 
 
 def test_key_without_any_order_keeps_its_row(spark):
-    from cadence.sources.sinks import latest_per_key
-
     rows = spark.createDataFrame([("a", 1, None), ("b", 2, None), ("b", 3, 1)], SCHEMA)
     assert sorted(map(tuple, latest_per_key(rows, "k", "_order").collect())) == [("a", 1), ("b", 3)]
 
 
+def test_latest_rows_with_repeats_and_missing_keys(spark):
+    # made up for the test: equal rows without a key all stay, equal deliveries of a key count once
+    rows = [(None, 1, 5), (None, 1, 5), (None, None, None), (None, 1, 9), ("a", 1, 7), ("a", 1, 7), ("a", 9, None), ("b", None, 0), ("", 2, 1), ("", 3, 2)]
+    got = latest_per_key(spark.createDataFrame(rows, SCHEMA), "k", "_order").collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, [(None, 1)] * 3 + [(None, None), ("a", 1), ("b", None), ("", 3)]))
+    assert latest_per_key(spark.createDataFrame([], SCHEMA), "k", "_order").count() == 0
+
+
+def test_a_batch_is_read_once_and_reduced_before_the_shuffle(spark):
+    path = new_work_dir(spark, "read-once")
+    spark.createDataFrame(ROWS, SCHEMA).write.parquet(path)
+    plan = latest_per_key(spark.read.parquet(path), "k", "_order")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
+    assert "WindowGroupLimit" in plan[plan.index("Exchange") :]
+
+
 def test_batch_with_a_hot_key_is_reduced_before_the_log(spark):
     # made up for the test: one key holds most of the batch
     rows = [("hot", i, i) for i in range(500)] + [("cold", -1, 10_000), (None, 0, 3)]
